@@ -29,16 +29,22 @@ def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, ch
                             max_files_per_trigger: int | None = None) -> None:
     """Append to ``target`` the first delivery of every transaction of the valid feed bodies.
 
-    Within a micro-batch the smallest ``feed_id`` per transaction is kept; transactions already
-    in ``target`` from earlier batches are skipped (an anti-join against the committed
-    batches).  Bodies without a transaction id are all kept.
+    Within a micro-batch the smallest ``feed_id`` per transaction is kept.  A transaction
+    already in ``target`` is written again only if this delivery has a smaller ``feed_id``
+    (files can arrive out of order), and :func:`read_first_deliveries` keeps the smallest, so
+    the result does not depend on arrival order or batch sizes.  Bodies without a transaction
+    id are all kept.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = fd.valid_documents(batch).select(*DEDUP_SCHEMA.fieldNames())
         keyed = valid.where(F.col("transactionInfoGUID").isNotNull())
         firsts = first_per_key(keyed, ["transactionInfoGUID"], ["feed_id"])
-        seen = read_batches(spark, target, DEDUP_SCHEMA, exclude_batch=batch_id).select("transactionInfoGUID")
-        new = firsts.join(seen, "transactionInfoGUID", "left_anti").select(*DEDUP_SCHEMA.fieldNames())
+        seen = (read_batches(spark, target, DEDUP_SCHEMA, exclude_batch=batch_id)
+                .where(F.col("transactionInfoGUID").isNotNull())
+                .groupBy("transactionInfoGUID").agg(F.min("feed_id").alias("_seen")))
+        new = (firsts.join(seen, "transactionInfoGUID", "left")
+               .where(F.col("_seen").isNull() | (F.col("feed_id") < F.col("_seen")))
+               .select(*DEDUP_SCHEMA.fieldNames()))
         unkeyed = valid.where(F.col("transactionInfoGUID").isNull())
         write_batch(new.unionByName(unkeyed), target, batch_id)
 
@@ -48,7 +54,9 @@ def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, ch
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
     rows = read_batches(spark, target, DEDUP_SCHEMA)
-    return rows.withColumn("termEffectiveDate", epoch_millis_to_date("termEffectiveDate"))
+    keyed = first_per_key(rows.where(F.col("transactionInfoGUID").isNotNull()), ["transactionInfoGUID"], ["feed_id"])
+    both = keyed.unionByName(rows.where(F.col("transactionInfoGUID").isNull()))
+    return both.withColumn("termEffectiveDate", epoch_millis_to_date("termEffectiveDate"))
 
 
 HOURLY_COUNTS = T.StructType([
