@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from docflat.plans.policies import with_dates
 from docflat.schemas import HEADER_FIELDS, POLICY_DOCUMENT
-from docflat.sources.json_docs import infer_json_schema, json_body_reason, parse_json_body
+from docflat.sources.json_docs import (
+    infer_json_schema,
+    json_body_reason,
+    parse_json_body,
+    with_parsed_variant,
+)
 
 FEED_KEEP = ["feed_id", "batch_name", "received_at"]
 PARSED_COLUMNS = ["feed_id", "received_at", *HEADER_FIELDS, "account_count"]
@@ -25,11 +30,11 @@ def feed_documents(feed: DataFrame) -> DataFrame:
     Document fields are raw: dates stay epoch milliseconds.
     """
     keep = [c for c in FEED_KEEP if c in feed.columns]
-    return feed.select(
-        *keep,
-        json_body_reason("body", "policyNumber", "termEffectiveDate").alias("reason"),
-        parse_json_body("body", POLICY_DOCUMENT).alias("_doc"),
-    ).select(*keep, "reason", "_doc.*")
+    checked = with_parsed_variant(feed.select(*keep, "body"), "body", "_variant").select(
+        *keep, "body",
+        json_body_reason("body", "policyNumber", "termEffectiveDate", F.col("_variant")).alias("reason"))
+    return checked.select(*keep, "reason", parse_json_body("body", POLICY_DOCUMENT).alias("_doc")) \
+        .select(*keep, "reason", "_doc.*")
 
 
 def parsed_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

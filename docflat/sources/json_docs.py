@@ -45,15 +45,17 @@ def _json_type(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")), F.lit("ABSENT"))
 
 
-def json_body_reason(body: Column | str, key_string: str, key_integer: str) -> Column:
+def json_body_reason(body: Column | str, key_string: str, key_integer: str,
+                     parsed: Column | None = None) -> Column:
     """Why a raw JSON body is rejected, NULL when it is accepted.
 
     In order: ``empty`` (only white space), ``unparseable`` (not one JSON object),
     ``missing_<key_string>`` (absent, null or not a JSON string) and ``missing_<key_integer>``
     (absent, null or not a JSON integer).  Reason names use snake case of the key names.
+    ``parsed`` may pass ``try_parse_json(body)`` computed once upstream.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
+    v = F.try_parse_json(b) if parsed is None else parsed
     return first_failure(
         (b.isNull() | b.rlike(r"^\s*$"), "empty"),
         (v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), "unparseable"),
@@ -62,6 +64,15 @@ def json_body_reason(body: Column | str, key_string: str, key_integer: str) -> C
     )
 
 
+def with_parsed_variant(df: DataFrame, body: str = "body", name: str = "_variant") -> DataFrame:
+    """Add ``try_parse_json(body)`` as column ``name``, computed once per row.
+
+    The value is produced by a generator, so later filters on expressions of it are not pushed
+    below it and do not parse the body again in every condition.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(body)))).alias(name))
+
+
 def _snake(name: str) -> str:
     return "".join("_" + ch.lower() if ch.isupper() else ch for ch in name).lstrip("_")
 

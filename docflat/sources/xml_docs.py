@@ -35,7 +35,9 @@ def parse_xml_bodies(df: DataFrame, schema: T.StructType, body: str = "body",
     present but empty (its only list absent) is NULL, like an absent one.
     """
     full = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = df.select(*keep, F.from_xml(F.col(body), full, _OPTIONS).alias("_x"))
+    # The parse is the single output of a generator, so filters on its fields stay above it and
+    # each body is parsed once, not once more inside a pushed-down filter.
+    parsed = df.select(*keep, F.explode(F.array(F.from_xml(F.col(body), full, _OPTIONS))).alias("_x"))
     cols: list[Column] = []
     for f in schema.fields:
         c = F.col("_x")[f.name]
