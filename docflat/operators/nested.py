@@ -99,44 +99,30 @@ def unnest_two_levels_lossless(df: DataFrame, outer: str, inner: str, keys: Sequ
     )
 
 
-def _tagged_type(element: T.StructType) -> T.ArrayType:
-    return T.ArrayType(T.StructType(
-        [T.StructField("level", T.StringType()), T.StructField("owner", T.StringType())]
-        + list(element.fields)))
-
-
-def _tagged(arr: Column, level: str, owner: Column, element: T.StructType) -> Column:
-    """Non-NULL elements of ``arr`` as ``struct(level, owner, fields...)``; NULL array → empty."""
-    tagged = F.transform(
-        F.filter(arr, lambda x: x.isNotNull()),
-        lambda x: F.struct(F.lit(level).alias("level"), owner.cast("string").alias("owner"),
-                           *(x[f.name].alias(f.name) for f in element.fields)),
-    )
-    return F.coalesce(tagged, F.array().cast(_tagged_type(element)))
-
-
-def _owner_answers(answers: str, level: str, owner: str, element: T.StructType):
-    def tag(o: Column) -> Column:
-        return _tagged(o[answers], level, o[owner], element)
-    return tag
-
-
 def answers_all_levels(df: DataFrame, keys: Sequence[str], answers: str = "questionAnswers",
                        levels: Sequence[tuple[str, str, str]] = (("accounts", "account", "accountNumber"),
                                                                 ("parties", "party", "sequenceNumber"))
                        ) -> DataFrame:
     """Every non-NULL answer element at the top level and inside each nested owner array.
 
-    ``levels`` lists ``(array, level name, owner field)``.  The answers of one document are
-    gathered into one array with higher-order functions and unnested once, so the source is
-    scanned once and no union is planned.  Columns: keys, level, owner, answer fields.
+    ``levels`` lists ``(array, level name, owner field)``.  Each level is its own chain of
+    ``explode`` generators (code-generated, unlike higher-order functions) over a scan that
+    reads only the keys and that level's array, so the levels together read about one copy of
+    the source.  Columns: keys, level, owner (as text), answer fields.
     """
     element = _struct_type(df, answers)
-    parts = [_tagged(F.col(answers), "policy", F.lit(None), element)]
+    fields = [F.col("_a")[f.name].alias(f.name) for f in element.fields]
+    top = (df.select(*keys, F.explode(answers).alias("_a")).where(F.col("_a").isNotNull())
+           .select(*keys, F.lit("policy").alias("level"), F.lit(None).cast("string").alias("owner"), *fields))
+    parts = [top]
     for arr, level, owner in levels:
-        per_owner = F.transform(
-            F.filter(F.col(arr), lambda o: o.isNotNull()),
-            _owner_answers(answers, level, owner, element),
-        )
-        parts.append(F.coalesce(F.flatten(per_owner), F.array().cast(_tagged_type(element))))
-    return df.select(*keys, F.inline(F.concat(*parts)))
+        part = (df.select(*keys, F.explode(arr).alias("_o")).where(F.col("_o").isNotNull())
+                .select(*keys, F.col("_o")[owner].cast("string").alias("owner"),
+                        F.explode(F.col("_o")[answers]).alias("_a"))
+                .where(F.col("_a").isNotNull())
+                .select(*keys, F.lit(level).alias("level"), "owner", *fields))
+        parts.append(part)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

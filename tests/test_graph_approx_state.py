@@ -115,3 +115,17 @@ def test_current_state_merge_is_order_and_batch_independent(spark, sf001, scratc
         cs.merge_documents(spark, path, parts.where(F.col("_b") == order[0]).drop("_b"))
         merged = cs.read_current(spark, path)
         assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
+
+
+def test_feed_merge_equals_the_rule_on_the_union(spark, sf001, scratch):
+    from docflat.plans import feed as fd
+    from docflat.plans import policy_jobs
+
+    merged = policy_jobs.policy_feed_merge_into_current(spark, sf001, out_dir=f"{scratch}/cur")
+    docs = spark.read.parquet(f"{sf001}/policy_docs.parquet").withColumn("source", F.lit("docs"))
+    feed = fd.valid_documents(spark.read.parquet(f"{sf001}/policy_feed.parquet")).withColumn("source", F.lit("feed"))
+    both = docs.unionByName(feed, allowMissingColumns=True)
+    want = P.with_dates(P.current_rows(both, P.CURRENT_COLUMNS + ["source"]), "UTC",
+                        ["effectiveDate", "expirationDate", "policyInceptionDate", "termExpirationDate"])
+    want = want.select(*merged.columns)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
