@@ -321,3 +321,21 @@ def state_company_pivot(df: DataFrame, companies: Sequence[str] | None = None) -
 
 
 _MAX_PIVOT_VALUES = 10000
+
+
+def premium_scale_outliers(df: DataFrame, factor: float = 100.0, accuracy: int = 10000) -> DataFrame:
+    """Transactions whose full-term premium is at least ``factor`` times their state's median.
+
+    Catches amounts entered in the wrong unit (for example cents as dollars).  The median per
+    state comes from a mergeable quantile sketch, one small row per state, which is then joined
+    back to the rows (Catalyst broadcasts it when its size statistics allow).
+    """
+    rows = df.where(F.col("primaryRiskState").isNotNull() & F.col("fullTermAmount").isNotNull())
+    medians = rows.groupBy("primaryRiskState").agg(
+        F.percentile_approx("fullTermAmount", 0.5, accuracy).alias("state_median"))
+    joined = rows.select("transactionInfoGUID", "received_at", "policyNumber", "primaryRiskState",
+                         "fullTermAmount").join(medians, "primaryRiskState")
+    ratio = F.when(F.col("state_median") > 0, F.col("fullTermAmount") / F.col("state_median"))
+    return (joined.withColumn("ratio", ratio).where(F.col("ratio") >= factor)
+            .select("transactionInfoGUID", "received_at", "policyNumber", "primaryRiskState",
+                    "fullTermAmount", "state_median", "ratio"))

@@ -173,6 +173,11 @@ def policy_state_company_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.state_company_pivot(_docs(spark, base_dir))
 
 
+def premium_scale_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions whose premium is at least 100 times the median of their state."""
+    return P.premium_scale_outliers(_docs(spark, base_dir))
+
+
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every exact word of the account notes."""
     notes = _docs(spark, base_dir).select(F.explode("accounts").alias("a")).select(F.col("a.note").alias("note"))

@@ -129,3 +129,12 @@ def test_feed_merge_equals_the_rule_on_the_union(spark, sf001, scratch):
                         ["effectiveDate", "expirationDate", "policyInceptionDate", "termExpirationDate"])
     want = want.select(*merged.columns)
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+
+
+def test_premium_scale_outliers_flag_only_misscaled_amounts(spark):
+    rows = [(f"T{i}", "PA", None if v is None else float(v)) for i, v in enumerate([800, 820, 790, 810, 805, 81000, None])] + \
+           [("U1", "NJ", 0.0), ("U2", "NJ", 5.0), ("U3", None, 90000.0)]
+    df = spark.createDataFrame(rows, "transactionInfoGUID string, primaryRiskState string, fullTermAmount double") \
+        .withColumn("received_at", F.current_timestamp()).withColumn("policyNumber", F.lit("P"))
+    got = [(r.transactionInfoGUID, r.state_median) for r in P.premium_scale_outliers(df).collect()]
+    assert got == [("T5", 805.0)]
