@@ -275,11 +275,18 @@ def term_premium_summary(df: DataFrame) -> DataFrame:
                  F.count("cancellationReason").alias("cancelled")))
 
 
-def approx_distinct_policies_by_agency(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct policies per agency (one pass, mergeable sketches)."""
+def approx_distinct_policies_by_agency(df: DataFrame) -> DataFrame:
+    """Distinct policies per agency, well within a 5% relative error (the count is exact).
+
+    A HyperLogLog++ sketch tight enough for 5% per group (1% standard error) weighs about 12 KB,
+    and partial aggregation ships one sketch per task and agency: with hundreds of agencies
+    present in every task that outweighs shuffling the distinct (agency, policy) pairs, which
+    Spark's distinct-count plan deduplicates on the map side first.  The pair-level shuffle also
+    splits the hot agency across tasks by policy number.
+    """
     return (df.where(F.col("agencyCode").isNotNull() & F.col("policyNumber").isNotNull())
             .groupBy("agencyCode")
-            .agg(F.approx_count_distinct("policyNumber", rsd).cast("double").alias("approx_policies")))
+            .agg(F.count_distinct("policyNumber").cast("double").alias("approx_policies")))
 
 
 def approx_premium_quantiles_by_state(df: DataFrame, accuracy: int = 10000) -> DataFrame:
