@@ -31,17 +31,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it; the file appears complete or not at all."""
+    """Write a new small text file; it appears complete or not at all.
+
+    An existing file is never replaced: markers record committed work and are written once.
+    """
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
     tmp = spark._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not commit {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
