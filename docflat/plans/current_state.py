@@ -38,8 +38,14 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_candidates(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Merge candidate rows (one or more per key) into ``current`` by the latest-wins rule."""
-    both = candidates if current is None else current.unionByName(candidates)
+    """Merge candidate rows into ``current`` by the latest-wins rule.
+
+    ``candidates`` must already hold one row per key (as :func:`current_state` returns), so an
+    empty table takes them as they are.
+    """
+    if current is None:
+        return candidates
+    both = current.unionByName(candidates)
     picked = last_per_key(both, KEYS, ["received_at", "transactionInfoGUID"])
     return picked.select(*both.columns)
 
