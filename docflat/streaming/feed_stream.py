@@ -27,36 +27,36 @@ def _table_schema(spark: SparkSession, path: str) -> T.StructType:
 
 def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
-    """Append to ``target`` the first delivery of every transaction of the valid feed bodies.
-
-    Within a micro-batch the smallest ``feed_id`` per transaction is kept.  A transaction
-    already in ``target`` is written again only if this delivery has a smaller ``feed_id``
-    (files can arrive out of order), and :func:`read_first_deliveries` keeps the smallest, so
-    the result does not depend on arrival order or batch sizes.  Bodies without a transaction
-    id are all kept.
+    """Ingest the first delivery (smallest ``feed_id``) of every transaction of the valid bodies.
+
+    A streaming aggregation keeps, in the checkpointed state store, the smallest delivery seen
+    per transaction; each micro-batch emits the transactions it touched with their current
+    first delivery, written to ``target/batch=<id>``.  Bodies without a transaction id are
+    keyed by their own ``feed_id`` and so each kept once.  Because the state keeps the minimum,
+    the result does not depend on arrival order, batch sizes or restarts; a transaction that
+    shows up again only re-emits its first delivery, which :func:`read_first_deliveries`
+    collapses.
     """
+    stream = stream_parquet(spark, feed_path, _table_schema(spark, feed_path), max_files_per_trigger)
+    valid = fd.valid_documents(stream).select(*DEDUP_SCHEMA.fieldNames())
+    guid = F.col("transactionInfoGUID")
+    firsts = (valid.groupBy(guid.alias("_guid"), F.when(guid.isNull(), F.col("feed_id")).alias("_own"))
+              .agg(F.min(F.struct(*DEDUP_SCHEMA.fieldNames())).alias("_first"))
+              .select("_first.*"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = fd.valid_documents(batch).select(*DEDUP_SCHEMA.fieldNames())
-        keyed = valid.where(F.col("transactionInfoGUID").isNotNull())
-        firsts = first_per_key(keyed, ["transactionInfoGUID"], ["feed_id"])
-        seen = (read_batches(spark, target, DEDUP_SCHEMA, exclude_batch=batch_id)
-                .where(F.col("transactionInfoGUID").isNotNull())
-                .groupBy("transactionInfoGUID").agg(F.min("feed_id").alias("_seen")))
-        new = (firsts.join(seen, "transactionInfoGUID", "left")
-               .where(F.col("_seen").isNull() | (F.col("feed_id") < F.col("_seen")))
-               .select(*DEDUP_SCHEMA.fieldNames()))
-        unkeyed = valid.where(F.col("transactionInfoGUID").isNull())
-        write_batch(new.unionByName(unkeyed), target, batch_id)
+        write_batch(batch, target, batch_id)
 
-    stream = stream_parquet(spark, feed_path, _table_schema(spark, feed_path), max_files_per_trigger)
-    run_until_caught_up(stream, checkpoint, handle)
+    query = (firsts.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
     rows = read_batches(spark, target, DEDUP_SCHEMA)
     keyed = first_per_key(rows.where(F.col("transactionInfoGUID").isNotNull()), ["transactionInfoGUID"], ["feed_id"])
-    both = keyed.unionByName(rows.where(F.col("transactionInfoGUID").isNull()))
-    return both.withColumn("termEffectiveDate", epoch_millis_to_date("termEffectiveDate"))
+    unkeyed = rows.where(F.col("transactionInfoGUID").isNull()).dropDuplicates(["feed_id"])
+    return keyed.unionByName(unkeyed).withColumn("termEffectiveDate", epoch_millis_to_date("termEffectiveDate"))
 
 
 HOURLY_COUNTS = T.StructType([
