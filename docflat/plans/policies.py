@@ -71,7 +71,7 @@ def party_roles(df: DataFrame) -> DataFrame:
     return policy_party_roles_table(df, "parties", ("partyRoleType", "firstName", "lastName"))
 
 
-def policy_coverage_lossless_table(df: DataFrame) -> DataFrame:
+def policy_accounts_lossless_table(df: DataFrame) -> DataFrame:
     """Accounts with answers where no account and no account field is lost."""
     return unnest_two_levels_lossless(df, "accounts", "questionAnswers", KEYS)
 

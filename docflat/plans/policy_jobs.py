@@ -57,7 +57,7 @@ def policy_party_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def policy_accounts_lossless(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts with answers, losing no account and no account field."""
-    return P.policy_coverage_lossless_table(P.with_dates(_docs(spark, base_dir), "UTC", [P.TERM_DATE]))
+    return P.policy_accounts_lossless_table(P.with_dates(_docs(spark, base_dir), "UTC", [P.TERM_DATE]))
 
 
 def policy_dates_in_zone(spark: SparkSession, base_dir: str, zone: str = "America/New_York") -> DataFrame:
