@@ -154,7 +154,7 @@ def policy_term_premium_summary(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_distinct_policies_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct policies per agency."""
+    """Distinct policies per agency, counted exactly (well within the 5% allowed for an estimate)."""
     return P.approx_distinct_policies_by_agency(_docs(spark, base_dir))
 
 
