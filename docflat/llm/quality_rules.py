@@ -116,18 +116,19 @@ def robust_shape(stats: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Add text statistics, ``base_failed``, ``distance`` and ``kept`` to every document.
+    """Add text statistics, ``text_key``, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or if more than half of its words
     lie in repeated three-word windows.  Documents that pass are compared with the robust shape
     of their language and source; beyond ``MAX_DISTANCE`` they are not kept.  ``distance`` is
     null where the base rules failed or the group is too small for an estimate.  Null language
     or source is a group of its own; null text has no words and fails.  Columns of ``docs`` with
-    the added names are replaced; the text itself is not returned.
+    the added names are replaced; ``text_key``, a hash of id and text, stands for the text.
     """
     path = work_dir(docs.sparkSession, "quality-stats")
     missing = [F.lit(None).cast("string").alias(c) for c in _GROUP if c not in docs.columns]
-    stats = with_text_stats(docs.select("*", *missing)).drop("text", "base_failed", "kept",
+    keyed = docs.select("*", *missing).withColumn("text_key", F.xxhash64("doc_id", "text"))
+    stats = with_text_stats(keyed).drop("text", "base_failed", "kept",
                                                              "distance")
     stats = stats.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
@@ -144,6 +145,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         (~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"))
 
 
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their texts."""
+    rejected = judge_quality(docs).where("not kept").select(F.col("text_key").alias("_key"))
+    return (docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+            .join(rejected, "_key", "left_anti").select(docs.columns))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word statistics and verdict of the quality rules for every document."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
