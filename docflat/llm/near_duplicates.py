@@ -207,6 +207,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     member = stored(member.join(shared, "band"), "members")
     degree = member.groupBy("id").agg(F.sum("n").alias("degree"))
     open_ = stored(member.select("band", "id").join(degree, "id"), "open-0")
+    compared = stored(distinct.select("id", "shingles").join(
+        open_.select("id").distinct(), "id", "left_semi"), "compared")
     links, step = [same], 0
     while True:
         hubs = open_.groupBy("band").agg(
@@ -214,7 +216,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             .select("band", (-F.col("top.i")).alias("a"))
         tried = stored(open_.join(hubs, "band").where("id <> a"), f"tried-{step}")
         pairs = tried.select("a", F.col("id").alias("b")).distinct()
-        found = stored(_verified(pairs, distinct, idf, similarity), f"links-{step}")
+        found = stored(_verified(pairs, compared, idf, similarity), f"links-{step}")
         if found.isEmpty():
             break
         links.append(found)
