@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+#: Rows whose Python values exist at the same time.
+SLICE_ROWS = 500
+
+
 def add_arrow_columns(df: DataFrame, added: T.StructType,
                       compute: Callable[[pa.RecordBatch], list[list]]) -> DataFrame:
     """Add the columns ``added`` to ``df``; columns with these names are replaced.
@@ -22,7 +26,8 @@ def add_arrow_columns(df: DataFrame, added: T.StructType,
     types = [f.type for f in to_arrow_schema(added)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches
+                      for at in range(0, b.num_rows, SLICE_ROWS)):
             columns = [batch.column(f.name) for f in kept]
             columns += [pa.array(v, t) for v, t in zip(compute(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), *added.names])

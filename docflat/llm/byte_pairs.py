@@ -27,7 +27,7 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+|["
     + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + "]+")
 #: Encoded pieces that a Python worker remembers, and the longest piece worth remembering.
-MAX_CACHED, MAX_CACHED_CHARS = 1_000_000, 64
+MAX_CACHED, MAX_CACHED_CHARS = 400_000, 64
 _NONE = 1 << 62
 
 
