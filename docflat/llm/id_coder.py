@@ -64,8 +64,8 @@ def encode_blocks(ids: np.ndarray) -> list[tuple[bytes, bytes]]:
     guess2 = _last_follower(_pair_context(before[:, :-2], before[:, 1:-1]).astype(np.uint16), ids)
     hit2 = guess2 == ids
     hit1 = (guess1 == ids) & ~hit2
-    start = np.zeros((length, lanes), np.uint64)
-    width = np.zeros((length, lanes), np.uint64)
+    start = np.zeros((length, lanes), np.uint32)
+    width = np.zeros((length, lanes), np.uint32)
     literal = np.zeros((lanes, length), bool)
     for lo, hi in zip(EPOCHS[:-1], EPOCHS[1:]):
         if lo >= length:

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from docflat.llm.arrow_columns import add_arrow_columns
+from docflat.llm.arrow_columns import SLICE_ROWS, add_arrow_columns
 from docflat.llm.id_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from docflat.session import read_table, work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Blocks coded side by side in a task.
-LANES = 256
+LANES = 128
 #: Encoded words that a Python worker remembers.
-MAX_CACHED = 1_000_000
+MAX_CACHED = 400_000
 _FILE_SCHEMA = ("part int, block int, doc_ids array<long>, doc_rows array<long>, "
                 "doc_counts array<int>, n_ids int, crc32 long, digits binary, literals binary")
 
@@ -96,7 +96,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), _ARROW_TYPES)], names=_NAMES)
 
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches
+                      for at in range(0, b.num_rows, SLICE_ROWS)):
             texts = [text or "" for text in batch["text"].to_pylist()]
             for doc, ids in zip(batch["doc_id"].to_pylist(), token_ids(texts, tokenizer_file)):
                 waiting += ids + end
@@ -126,12 +127,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     whose ids don't match its checksum raises an error.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, LANES) for b in batches for at in range(0, b.num_rows, LANES)):
             rows = batch.to_pylist()
             for length in {r["n_ids"] for r in rows}:
-                same = [r for r in rows if r["n_ids"] == length]
-                for at in range(0, len(same), LANES):
-                    yield decoded(same[at:at + LANES], length)
+                yield decoded([r for r in rows if r["n_ids"] == length], length)
 
     def decoded(rows: list[dict], length: int) -> pa.RecordBatch:
         found = []
