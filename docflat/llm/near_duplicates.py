@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from docflat.llm.arrow_columns import add_arrow_columns
 from docflat.llm.components import smallest_reachable
+from docflat.llm.small_sides import small_side
 from docflat.llm.text_stats import words
 from docflat.session import read_table, work_dir
 
@@ -207,8 +208,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     member = stored(member.join(shared, "band"), "members")
     degree = member.groupBy("id").agg(F.sum("n").alias("degree"))
     open_ = stored(member.select("band", "id").join(degree, "id"), "open-0")
-    compared = stored(distinct.select("id", "shingles").join(
-        open_.select("id").distinct(), "id", "left_semi"), "compared")
+    involved = stored(open_.select("id").distinct(), "involved")
+    compared = stored(texts.select("id", "shingles").join(small_side(involved, 16), "id", "left_semi")
+                      .dropDuplicates(["id"]), "compared")
     links, step = [same], 0
     while True:
         hubs = open_.groupBy("band").agg(
@@ -237,8 +239,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` per class of near-duplicates; all rows with a null id stay."""
-    classes = near_duplicate_classes(docs)
-    left = docs.join(classes.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    path = work_dir(docs.sparkSession, "near-duplicate-classes")
+    near_duplicate_classes(docs).write.parquet(path)
+    classes = docs.sparkSession.read.parquet(path)
+    rejected = small_side(classes.where("not kept").select("doc_id"), 16)
+    left = docs.join(rejected, "doc_id", "left_anti")
     repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if not repeated.isEmpty():
         left = left.join(repeated, "doc_id", "left_anti").unionByName(
