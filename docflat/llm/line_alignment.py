@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflat.llm.arrow_columns import add_arrow_columns
+from docflat.llm.small_sides import small_side
 from docflat.llm.text_stats import words
 from docflat.session import read_table, work_dir
 
@@ -120,7 +121,7 @@ def remove_common_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     found = add_arrow_columns(both, T.StructType().add("removed", T.ArrayType(T.IntegerType())), align)
     found.where(F.size("removed") > 0).select("_key", F.explode("removed").alias("at")) \
         .groupBy("_key").agg(F.collect_set("at").alias("_removed")).write.parquet(f"{folder}/removed")
-    removed = spark.read.parquet(f"{folder}/removed")
+    removed = small_side(spark.read.parquet(f"{folder}/removed"), F.size("_removed") * 4 + 32)
 
     def cut(batch: pa.RecordBatch) -> list[list]:
         texts, n_lines, n_removed = [], [], []
