@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflat.llm.small_sides import small_side
 from docflat.llm.text_stats import with_text_stats
 from docflat.session import read_table, work_dir
 
@@ -147,7 +148,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with their texts."""
-    rejected = judge_quality(docs).where("not kept").select(F.col("text_key").alias("_key"))
+    path = work_dir(docs.sparkSession, "quality-verdicts")
+    judge_quality(docs).where("not kept").select(F.col("text_key").alias("_key")).write.parquet(path)
+    rejected = small_side(docs.sparkSession.read.parquet(path), 16)
     return (docs.withColumn("_key", F.xxhash64("doc_id", "text"))
             .join(rejected, "_key", "left_anti").select(docs.columns))
 

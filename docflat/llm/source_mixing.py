@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docflat.llm.small_sides import small_side
 from docflat.llm.text_stats import words
 from docflat.session import read_table, work_dir
 
@@ -158,10 +159,13 @@ def allocate_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                 max_copies: int = MAX_COPIES) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as :func:`allocate_copies` says."""
-    copies = allocate_copies(docs, weights, max_copies).select(
-        F.col("text_key").alias("_key"), "copies").distinct()
+    path = work_dir(docs.sparkSession, "source-mix")
+    allocate_copies(docs, weights, max_copies).select(
+        F.col("text_key").alias("_key"), F.col("copies").alias("_copies")).distinct() \
+        .write.parquet(path)
+    copies = small_side(docs.sparkSession.read.parquet(path), 24)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    return (keyed.join(copies.withColumnRenamed("copies", "_copies"), "_key")
+    return (keyed.join(copies, "_key")
             .withColumn("_copy", F.explode(F.expr("array_repeat(1, cast(_copies as int))")))
             .select(docs.columns))
 
