@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.llm.byte_pairs import decode_ids, encode_texts
+from docflat.llm.byte_pairs import encode_and_decode
 from docflat.llm.line_alignment import remove_common_lines
 from docflat.llm.near_duplicates import keep_one_per_class
 from docflat.llm.quality_rules import keep_good_documents
@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def byte_pair_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its very text."""
-    decoded = decode_ids(encode_texts(docs))
+    decoded = encode_and_decode(docs)
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return decoded.select("doc_id", "lang", "source", "token_ids",
                           F.expr("cast(length(token_ids) div 4 as long)").alias("n_tokens"),

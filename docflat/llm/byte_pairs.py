@@ -100,6 +100,14 @@ def _load(path: str) -> tuple[_Pieces, dict[int, bytes]]:
     return _Pieces(ranks), {rank: token for token, rank in ranks.items()}
 
 
+def _encode(text: str | None, pieces: _Pieces) -> bytes:
+    return b"".join(map(pieces.__getitem__, SPLIT.findall(text or "")))
+
+
+def _decode(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids or b"").cast("I")))
+
+
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids`` to every document: its ids as little-endian unsigned 32-bit integers.
 
@@ -111,20 +119,32 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     def compute(batch: pa.RecordBatch) -> list[list]:
         pieces, _ = _load(path)
-        return [[b"".join(map(pieces.__getitem__, SPLIT.findall(text or "")))
-                 for text in batch.column("text").to_pylist()]]
+        return [[_encode(text, pieces) for text in batch.column("text").to_pylist()]]
 
     return add_arrow_columns(docs, T.StructType().add("token_ids", T.BinaryType()), compute)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Add ``token_ids`` as :func:`encode_texts` does and ``decoded`` as :func:`decode_ids` does,
+    in one pass over the texts."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+    def compute(batch: pa.RecordBatch) -> list[list]:
+        pieces, tokens = _load(path)
+        encoded = [_encode(text, pieces) for text in batch.column("text").to_pylist()]
+        return [encoded, [_decode(ids, tokens) for ids in encoded]]
+
+    added = T.StructType().add("token_ids", T.BinaryType()).add("decoded", T.BinaryType())
+    return add_arrow_columns(docs, added, compute)
+
+
 def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that ``token_ids`` stand for; null ids give no bytes."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
     def compute(batch: pa.RecordBatch) -> list[list]:
         _, tokens = _load(path)
-        return [[b"".join(map(tokens.__getitem__, memoryview(ids or b"").cast("I")))
-                 for ids in batch.column("token_ids").to_pylist()]]
+        return [[_decode(ids, tokens) for ids in batch.column("token_ids").to_pylist()]]
 
     return add_arrow_columns(encoded, T.StructType().add("decoded", T.BinaryType()), compute)
 
@@ -133,8 +153,6 @@ def document_token_digests(spark: SparkSession, sf_dir: str,
                            tokenizer_dir: str | None = None) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of every document."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, tokenizer_dir).drop("text").select(
-        "*", F.expr("cast(length(token_ids) div 4 as long)").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"))
-    return decode_ids(encoded, tokenizer_dir).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs, tokenizer_dir).select(
+        "doc_id", F.expr("cast(length(token_ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
