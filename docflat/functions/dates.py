@@ -45,7 +45,7 @@ def epoch_millis_to_date(millis: Column | str, zone: str | None = "UTC") -> Colu
     else:
         local = F.from_utc_timestamp(F.timestamp_seconds(seconds), F.lit(zone))
         days = _floor_div(F.unix_micros(local), _MICROS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def epoch_millis_to_dates(df: DataFrame, cols: Iterable[str], zone: str | None = "UTC") -> DataFrame:

@@ -16,7 +16,7 @@ from docflat.session import ensure_checkpoint_dir
 
 
 def connected_components(items: DataFrame, membership: DataFrame, item: str = "item",
-                         token: str = "token", max_rounds: int = 100) -> DataFrame:
+                         token: str = "token") -> DataFrame:
     """Label every item with the smallest item of its component.
 
     ``items`` holds one column ``item`` (distinct values); ``membership`` holds ``(item, token)``
@@ -28,7 +28,7 @@ def connected_components(items: DataFrame, membership: DataFrame, item: str = "i
     pairs = membership.select(F.col(item).alias("i"), F.col(token).alias("t")).distinct()
     pairs = pairs.checkpoint()
     labels = items.select(F.col(item).alias("i"), F.col(item).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         token_label = pairs.join(labels, "i").groupBy("t").agg(F.min("label").alias("label"))
         proposed = (pairs.join(token_label, "t").select("i", "label")
                     .unionByName(labels).groupBy("i").agg(F.min("label").alias("label"))
@@ -45,6 +45,4 @@ def connected_components(items: DataFrame, membership: DataFrame, item: str = "i
         labels = new_labels
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("i").alias(item), F.col("label").alias("component"))

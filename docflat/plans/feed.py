@@ -31,9 +31,9 @@ def feed_documents(feed: DataFrame) -> DataFrame:
     """
     keep = [c for c in FEED_KEEP if c in feed.columns]
     checked = with_parsed_variant(feed.select(*keep, "body"), "body", "_variant").select(
-        *keep, "body",
+        *keep, "body", "_variant",
         json_body_reason("body", "policyNumber", "termEffectiveDate", F.col("_variant")).alias("reason"))
-    return checked.select(*keep, "reason", parse_json_body("body", POLICY_DOCUMENT).alias("_doc")) \
+    return checked.select(*keep, "reason", parse_json_body("body", POLICY_DOCUMENT, F.col("_variant")).alias("_doc")) \
         .select(*keep, "reason", "_doc.*")
 
 

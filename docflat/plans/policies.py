@@ -183,22 +183,18 @@ def renewal_gaps(df: DataFrame) -> DataFrame:
 def redeliveries(df: DataFrame) -> DataFrame:
     """Transactions delivered more than once, and whether all deliveries are identical.
 
-    Repeated ids are found on the id column alone; only their rows are then compared in full
-    (least and greatest whole row equal means all equal), so the wide comparison touches the
-    few repeated transactions, not the whole input.
+    Each row is reduced to the SHA-256 of its JSON form where it is read, so only ids, times and
+    digests are shuffled.
     """
-    repeated = (df.groupBy("transactionInfoGUID").agg(F.count(F.lit(1)).alias("deliveries"))
-                .where(F.col("deliveries") > 1))
-    body_cols = [c for c in df.columns if c not in ("transactionInfoGUID", "received_at")]
-    rows = df.join(repeated.select("transactionInfoGUID"), "transactionInfoGUID", "left_semi")
-    body = F.struct(*body_cols)
-    compared = rows.groupBy("transactionInfoGUID").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.min(body).eqNullSafe(F.max(body)).alias("identical"),
-    )
-    return compared
+    body = F.struct(*[c for c in df.columns if c not in ("transactionInfoGUID", "received_at")])
+    digest = F.sha2(F.to_json(body, {"ignoreNullFields": "false"}), 256)
+    return (df.select("transactionInfoGUID", "received_at", digest.alias("digest"))
+            .groupBy("transactionInfoGUID").agg(
+                F.count(F.lit(1)).alias("deliveries"),
+                F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"),
+                (F.min("digest") == F.max("digest")).alias("identical"))
+            .where(F.col("deliveries") > 1))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -315,10 +311,7 @@ def state_company_pivot(df: DataFrame, companies: Sequence[str] | None = None) -
     a single partial-then-final aggregation, so the table is shuffled once.
     """
     if companies is None:
-        found = (df.where(F.col("companyCode").isNotNull()).select("companyCode").distinct()
-                 .limit(_MAX_PIVOT_VALUES + 1).collect())
-        if len(found) > _MAX_PIVOT_VALUES:
-            raise ValueError(f"more than {_MAX_PIVOT_VALUES} companies; pass the wanted ones")
+        found = df.where(F.col("companyCode").isNotNull()).select("companyCode").distinct().collect()
         companies = sorted(r[0] for r in found)
     counts = df.groupBy("primaryRiskState").agg(
         *[F.count_if(F.col("companyCode") == F.lit(c)).alias(c) for c in companies],
@@ -327,9 +320,6 @@ def state_company_pivot(df: DataFrame, companies: Sequence[str] | None = None) -
     return sort_rows(counts, ["primaryRiskState"])
 
 
-_MAX_PIVOT_VALUES = 10000
-
-
 def premium_scale_outliers(df: DataFrame, factor: float = 100.0, accuracy: int = 10000) -> DataFrame:
     """Transactions whose full-term premium is at least ``factor`` times their state's median.
 

@@ -18,7 +18,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Read a folder written by :func:`write_delimited`; every column is text."""
-    return spark.read.options(sep=sep, header="true", **_CSV).csv(path)
+    return spark.read.options(sep=sep, header="true", multiLine="true", **_CSV).csv(path)
 
 
 def write_json_lines(df: DataFrame, json_col: str, path: str) -> None:

@@ -45,6 +45,17 @@ def _json_type(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")), F.lit("ABSENT"))
 
 
+def parse_whole_json(body: Column) -> Column:
+    """The JSON value of a text that holds nothing else, NULL otherwise.
+
+    Spark's parser ignores what follows the first value.  Inside a list and as a field of an
+    object, anything that follows breaks at least one of the two.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    field = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    return F.when(alone, F.variant_get(field, "$.d", "variant"))
+
+
 def json_body_reason(body: Column | str, key_string: str, key_integer: str,
                      parsed: Column | None = None) -> Column:
     """Why a raw JSON body is rejected, NULL when it is accepted.
@@ -52,12 +63,12 @@ def json_body_reason(body: Column | str, key_string: str, key_integer: str,
     In order: ``empty`` (only white space), ``unparseable`` (not one JSON object),
     ``missing_<key_string>`` (absent, null or not a JSON string) and ``missing_<key_integer>``
     (absent, null or not a JSON integer).  Reason names use snake case of the key names.
-    ``parsed`` may pass ``try_parse_json(body)`` computed once upstream.
+    ``parsed`` may pass ``parse_whole_json(body)`` computed once upstream.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b) if parsed is None else parsed
+    v = parse_whole_json(b) if parsed is None else parsed
     return first_failure(
-        (b.isNull() | b.rlike(r"^\s*$"), "empty"),
+        (b.isNull() | b.rlike(r"(?U)^\s*$"), "empty"),
         (v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), "unparseable"),
         (_json_type(v, f"$.{key_string}") != "STRING", f"missing_{_snake(key_string)}"),
         (_json_type(v, f"$.{key_integer}") != "BIGINT", f"missing_{_snake(key_integer)}"),
@@ -65,19 +76,32 @@ def json_body_reason(body: Column | str, key_string: str, key_integer: str,
 
 
 def with_parsed_variant(df: DataFrame, body: str = "body", name: str = "_variant") -> DataFrame:
-    """Add ``try_parse_json(body)`` as column ``name``, computed once per row.
+    """Add ``parse_whole_json(body)`` as column ``name``, computed once per row.
 
     The value is produced by a generator, so later filters on expressions of it are not pushed
     below it and do not parse the body again in every condition.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(body)))).alias(name))
+    return df.select("*", F.explode(F.array(parse_whole_json(F.col(body)))).alias(name))
 
 
 def _snake(name: str) -> str:
     return "".join("_" + ch.lower() if ch.isupper() else ch for ch in name).lstrip("_")
 
 
-def parse_json_body(body: Column | str, schema: T.StructType) -> Column:
-    """Struct of the declared ``schema`` read from a JSON text; mistyped fields are NULL."""
+_JSON_TYPES = {"string": r"^STRING$", "double": r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"}
+
+
+def parse_json_body(body: Column | str, schema: T.StructType, parsed: Column | None = None) -> Column:
+    """Struct of the declared ``schema`` read from a JSON text; mistyped fields are NULL.
+
+    The reader turns any JSON value into text and some texts into numbers; with the body's
+    variant in ``parsed``, such top-level text and number fields are NULL too.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, schema, {"mode": "PERMISSIVE"})
+    doc = F.from_json(b, schema, {"mode": "PERMISSIVE"})
+    if parsed is None:
+        return doc
+    return F.struct(*[
+        (F.when(_json_type(parsed, f"$.{f.name}").rlike(_JSON_TYPES[kind]), doc[f.name])
+         if (kind := f.dataType.simpleString()) in _JSON_TYPES else doc[f.name]).alias(f.name)
+        for f in schema.fields])

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from docflat.functions.json import struct_to_json
 
 _CORRUPT = "_corrupt_record"
+#: White space, comments and processing instructions, which may stand around the root element.
+_AROUND = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
 _OPTIONS = {"attributePrefix": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
@@ -28,8 +30,8 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType
 
 
 def parse_xml_bodies(df: DataFrame, schema: T.StructType, body: str = "body",
-                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse each XML text of ``body`` under ``schema``.
+                     keep: tuple[str, ...] = (), root: str = "policy") -> DataFrame:
+    """Parse each XML text of ``body`` under ``schema``; its root element must be ``root``.
 
     Returns ``keep`` columns, the schema's fields and ``well_formed``.  A wrapper element that is
     present but empty (its only list absent) is NULL, like an absent one.
@@ -37,7 +39,12 @@ def parse_xml_bodies(df: DataFrame, schema: T.StructType, body: str = "body",
     full = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
     # The parse is the single output of a generator, so filters on its fields stay above it and
     # each body is parsed once, not once more inside a pushed-down filter.
-    parsed = df.select(*keep, F.explode(F.array(F.from_xml(F.col(body), full, _OPTIONS))).alias("_x"))
+    text = F.col(body)
+    one_root = text.rlike(rf"^\uFEFF?{_AROUND}<{root}[\s>/]") & (
+        (text.rlike(rf"</{root}\s*>{_AROUND}\z") & (F.regexp_count(text, F.lit(rf"</{root}\s*>")) == 1))
+        | text.rlike(rf"^\uFEFF?{_AROUND}<{root}[^<>]*/>{_AROUND}\z"))
+    parsed = df.select(*keep, F.explode(F.array(F.when(
+        one_root, F.from_xml(text, full, _OPTIONS)))).alias("_x"))
     cols: list[Column] = []
     for f in schema.fields:
         c = F.col("_x")[f.name]

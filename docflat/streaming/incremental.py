@@ -44,8 +44,13 @@ def _micros(instant: dt.datetime) -> int:
 
 def extract_increment(spark: SparkSession, documents: DataFrame, root: str, upto: dt.datetime,
                       names=None, zone: str = "UTC") -> int:
-    """Append the flat tables of documents received in (last mark, ``upto``]; returns the run."""
+    """Append the flat tables of documents received in (last mark, ``upto``]; returns the run.
+
+    Nothing is done, and the last run returned, if ``upto`` is not after the last mark.
+    """
     runs = committed_runs(spark, root)
+    if runs and _micros(upto) <= _micros(dt.datetime.fromisoformat(runs[max(runs)])):
+        return max(runs)
     run = max(runs, default=0) + 1
     new = documents.where(F.col("received_at") <= F.timestamp_micros(F.lit(_micros(upto))))
     if runs:

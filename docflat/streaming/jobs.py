@@ -23,32 +23,28 @@ def _path(base_dir: str, name: str) -> str:
 def policy_feed_dedup_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """First delivery of every transaction in the valid feed, ingested as a restartable stream."""
     root = out_dir or work_dir(spark, "policy_feed_dedup_ingest")
-    for _ in range(2):
-        fs.ingest_first_deliveries(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint")
+    fs.ingest_first_deliveries(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint")
     return fs.read_first_deliveries(spark, f"{root}/target")
 
 
 def policy_feed_stream_hourly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly received, loaded and rejected feed documents and distinct policies, as a stream."""
     root = out_dir or work_dir(spark, "policy_feed_stream_hourly")
-    for _ in range(2):
-        fs.stream_hourly(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint")
+    fs.stream_hourly(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint")
     return fs.read_hourly(spark, f"{root}/target")
 
 
 def late_arrival_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per arrival day, documents and late documents, as a stream."""
     root = out_dir or work_dir(spark, "late_arrival_daily")
-    for _ in range(2):
-        fs.stream_late_arrivals(spark, _path(base_dir, "policy_docs"), f"{root}/target", f"{root}/checkpoint")
+    fs.stream_late_arrivals(spark, _path(base_dir, "policy_docs"), f"{root}/target", f"{root}/checkpoint")
     return fs.read_late_arrivals(spark, f"{root}/target")
 
 
 def policy_xml_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """XML documents loaded as a restartable stream with a quarantine for malformed bodies."""
     root = out_dir or work_dir(spark, "policy_xml_stream_load")
-    for _ in range(2):
-        fs.stream_xml(spark, _path(base_dir, "policy_xml"), f"{root}/target", f"{root}/checkpoint")
+    fs.stream_xml(spark, _path(base_dir, "policy_xml"), f"{root}/target", f"{root}/checkpoint")
     return fs.read_xml_loaded(spark, f"{root}/target")
 
 
@@ -56,28 +52,22 @@ def policy_feed_restartable_load(spark: SparkSession, base_dir: str, out_dir: st
     """Feed batches loaded as units into a target and a quarantine, with a per-batch report."""
     root = out_dir or work_dir(spark, "policy_feed_restartable_load")
     feed = read_table(spark, base_dir, "policy_feed")
-    for _ in range(2):
-        inc.load_feed_batches(spark, feed, root)
+    inc.load_feed_batches(spark, feed, root)
     return inc.batch_report(spark, root)
 
 
-def yearly_marks(docs: DataFrame) -> list[dt.datetime]:
-    """High marks at the start of every calendar year (UTC) in the data, then the last arrival."""
-    row = docs.agg(F.unix_micros(F.min("received_at")).alias("lo"),
-                   F.unix_micros(F.max("received_at")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return []
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    lo = epoch + dt.timedelta(microseconds=row["lo"])
-    hi = epoch + dt.timedelta(microseconds=row["hi"])
-    marks = [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(lo.year + 1, hi.year + 1)]
-    return marks + [hi]
+def last_arrival(docs: DataFrame) -> dt.datetime | None:
+    """The latest arrival time in the data (UTC), None without any."""
+    micros = docs.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def policy_extract_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The four flat policy tables extended run by run with newly received documents."""
+    """The four flat policy tables extended with the documents received since the last run."""
     root = out_dir or work_dir(spark, "policy_extract_incremental")
     docs = read_table(spark, base_dir, "policy_docs")
-    for mark in yearly_marks(docs):
+    if mark := last_arrival(docs):
         inc.extract_increment(spark, docs, root, mark)
     return inc.extracted_counts(spark, root)
