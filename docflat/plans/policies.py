@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflat.functions.dates import epoch_millis_to_date, epoch_millis_to_dates
+from docflat.functions.text import to_upper
 from docflat.operators.dedup import first_per_key, last_per_key
 from docflat.operators.nested import (
     answers_all_levels,
@@ -271,6 +272,22 @@ def term_premium_summary(df: DataFrame) -> DataFrame:
                  F.count("cancellationReason").alias("cancelled")))
 
 
+def agency_cancellation_rates(df: DataFrame) -> DataFrame:
+    """Transactions (first deliveries), cancellations and their ratio per agency."""
+    return (first_deliveries(df, ["agencyCode", "cancellationReason"]).groupBy("agencyCode")
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.count("cancellationReason").alias("cancellations"))
+            .withColumn("cancellation_rate", F.col("cancellations") / F.col("transactions")))
+
+
+def state_normalized_report(df: DataFrame) -> DataFrame:
+    """Current terms and their premium per trimmed, upper-cased risk state; blank counts as NULL."""
+    code = to_upper(F.regexp_replace("primaryRiskState", r"(?U)^\s+|\s+$", ""))
+    return (current_rows(df, ["primaryRiskState", "fullTermAmount"])
+            .groupBy(F.nullif(code, F.lit("")).alias("state"))
+            .agg(F.count(F.lit(1)).alias("terms"), F.sum("fullTermAmount").alias("total_premium")))
+
+
 def approx_distinct_policies_by_agency(df: DataFrame) -> DataFrame:
     """Distinct policies per agency, well within a 5% relative error (the count is exact).
 

@@ -153,6 +153,16 @@ def policy_term_premium_summary(spark: SparkSession, base_dir: str) -> DataFrame
     return P.term_premium_summary(_docs(spark, base_dir))
 
 
+def agency_cancellation_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions, cancellations and cancellation rate per agency."""
+    return P.agency_cancellation_rates(_docs(spark, base_dir))
+
+
+def policy_state_normalized_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policy terms and premium per risk state, whatever way its code is written."""
+    return P.state_normalized_report(_docs(spark, base_dir))
+
+
 def approx_distinct_policies_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct policies per agency, counted exactly (well within the 5% allowed for an estimate)."""
     return P.approx_distinct_policies_by_agency(_docs(spark, base_dir))

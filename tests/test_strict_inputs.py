@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from docflat.functions.dates import epoch_millis_to_date
 from docflat.functions.text import split_words, to_lower, to_upper
 from docflat.plans.feed import feed_documents, parse_feed
-from docflat.plans.policies import redeliveries, state_company_pivot
+from docflat.plans.policies import (
+    agency_cancellation_rates,
+    redeliveries,
+    state_company_pivot,
+    state_normalized_report,
+)
 from docflat.schemas import POLICY_DOCUMENT
 from docflat.sources.files import read_delimited, write_delimited
 from docflat.sources.xml_docs import parse_xml_bodies
@@ -97,3 +102,13 @@ def test_redeliveries_and_company_pivot(spark):
     assert {(r.transactionInfoGUID, r.deliveries, r.identical) for r in redeliveries(docs).collect()} == {
         ("a", 2, True), ("b", 2, False)}
     assert [tuple(r) for r in state_company_pivot(docs).collect()] == [(None, 1, 1, 2), ("PA", 2, 0, 3)]
+
+
+def test_agency_rates_and_state_report(spark):
+    day = dt.datetime(2024, 1, 1)
+    docs = _documents(spark, [("a", day, "X", " pa", "P1"), ("a", day, "X", " pa", "P1"), ("b", day, "X", "PA", "P2"),
+                              ("c", day, "X", " ", "P3"), ("d", day, "X", None, "P4")])
+    docs = docs.withColumns({"termEffectiveDate": F.lit(0).cast("long"), "fullTermAmount": F.lit(2.0),
+                             "cancellationReason": F.when(F.col("transactionInfoGUID") == "a", "moved")})
+    assert [tuple(r) for r in agency_cancellation_rates(docs).collect()] == [(None, 4, 1, 0.25)]
+    assert {tuple(r) for r in state_normalized_report(docs).collect()} == {("PA", 2, 4.0), (None, 2, 4.0)}
