@@ -112,7 +112,7 @@ def allocate_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "source-mixing")
     sized = docs.withColumns({
-        "size": F.coalesce(F.size(words(F.col("text"))), F.lit(0)).cast("long"),
+        "size": F.size(words(F.coalesce("text", F.lit("")))).cast("long"),
         "text_key": F.xxhash64("doc_id", "source", "text")})
     sized.drop("text", "source_size", "target", "rate", "copies", "taken") \
         .write.parquet(f"{folder}/sizes")
