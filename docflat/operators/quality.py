@@ -2,7 +2,8 @@
 
 A reason column (NULL for a passing row) is computed once; the rows are written in a single job
 into a folder partitioned by ``outcome`` (``clean`` or ``quarantine``), so the input is scanned
-once whatever its size.  Clean rows are read back unchanged, without the reason column.
+once whatever its size.  Each task keeps a file open for either outcome, so rows aren't sorted.
+Clean rows are read back unchanged, without the reason column.
 """
 
 from __future__ import annotations
@@ -22,15 +23,22 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
 
 def write_checked(df: DataFrame, reason: Column, path: str) -> None:
     """Write ``df`` with its ``reason`` into ``path``, partitioned by outcome, replacing it."""
-    (df.withColumn("reason", reason)
-       .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-       .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, "2")
+    try:
+        (df.withColumn("reason", reason)
+           .withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+           .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    finally:
+        conf.set(setting, before)
 
 
 def _read(spark: SparkSession, schema: T.StructType, path: str, outcome: str) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("reason", T.StringType()),
                                          T.StructField("outcome", T.StringType())])
-    return spark.read.schema(full).parquet(path).where(F.col("outcome") == outcome).drop("outcome")
+    return (spark.read.schema(full).parquet(path).where(F.col("outcome") == outcome)
+            .select(*schema.fieldNames(), "reason"))
 
 
 def read_clean(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docflat.plans.policies import with_dates
-from docflat.schemas import HEADER_FIELDS, POLICY_DOCUMENT
+from docflat.schemas import DATE_FIELDS, HEADER_FIELDS, POLICY_DOCUMENT, POLICY_HEADER
 from docflat.sources.json_docs import (
     infer_json_schema,
     json_body_reason,
@@ -22,19 +23,29 @@ from docflat.sources.json_docs import (
 
 FEED_KEEP = ["feed_id", "batch_name", "received_at"]
 PARSED_COLUMNS = ["feed_id", "received_at", *HEADER_FIELDS, "account_count"]
+#: A parsed feed row as stored: with its batch and, if rejected, the reason and the text.
+LOADED_FEED = T.StructType([
+    T.StructField("feed_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    *[T.StructField(f.name, T.DateType() if f.name in DATE_FIELDS else f.dataType) for f in POLICY_HEADER],
+    T.StructField("account_count", T.IntegerType()),
+    *[T.StructField(name, T.StringType()) for name in ("batch_name", "reason", "body")],
+])
 
 
 def feed_documents(feed: DataFrame) -> DataFrame:
     """Every feed row with its rejection ``reason`` (NULL when valid) and the document fields.
 
-    Document fields are raw: dates stay epoch milliseconds.
+    Document fields are raw: dates stay epoch milliseconds.  Rejected rows keep their ``body``,
+    so that they can be repaired and loaded again; for valid rows it is NULL.
     """
     keep = [c for c in FEED_KEEP if c in feed.columns]
     checked = with_parsed_variant(feed.select(*keep, "body"), "body", "_variant").select(
         *keep, "body", "_variant",
         json_body_reason("body", "policyNumber", "termEffectiveDate", F.col("_variant")).alias("reason"))
-    return checked.select(*keep, "reason", parse_json_body("body", POLICY_DOCUMENT, F.col("_variant")).alias("_doc")) \
-        .select(*keep, "reason", "_doc.*")
+    return checked.select(
+        *keep, "reason", F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+        parse_json_body("body", POLICY_DOCUMENT, F.col("_variant")).alias("_doc")) \
+        .select(*keep, "reason", "body", "_doc.*")
 
 
 def parsed_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +56,7 @@ def parsed_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def valid_documents(feed: DataFrame) -> DataFrame:
     """Accepted feed documents with raw fields (for merging into other tables)."""
-    return feed_documents(feed).where(F.col("reason").isNull()).drop("reason")
+    return feed_documents(feed).where(F.col("reason").isNull()).drop("reason", "body")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

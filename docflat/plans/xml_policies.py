@@ -17,8 +17,8 @@ LOADED_COLUMNS = ["xml_id", "id", "company", "insured", "coverage", "risks"]
 
 
 def load_xml_documents(xml: DataFrame) -> DataFrame:
-    """Every XML row parsed under the declared shape, with ``well_formed``."""
-    return parse_xml_bodies(xml, XML_POLICY, "body", keep=("xml_id",))
+    """Every XML row parsed under the declared shape, with its ``body`` and ``well_formed``."""
+    return parse_xml_bodies(xml, XML_POLICY, "body", keep=("xml_id", "body"))
 
 
 def loaded(xml: DataFrame) -> DataFrame:
@@ -26,8 +26,11 @@ def loaded(xml: DataFrame) -> DataFrame:
     return load_xml_documents(xml).where("well_formed").select(*LOADED_COLUMNS)
 
 
-def xml_reason() -> Column:
-    return first_failure((~F.col("well_formed"), "malformed"))
+def rejection() -> list[Column]:
+    """Why a parsed document goes to quarantine and its text; both NULL for a good one."""
+    malformed = ~F.col("well_formed")
+    return [first_failure((malformed, "malformed")).alias("reason"),
+            F.when(malformed, F.col("body")).alias("body")]
 
 
 def documents_as_json(xml: DataFrame) -> DataFrame:
@@ -45,10 +48,10 @@ def risks(docs: DataFrame) -> DataFrame:
     return docs.select("xml_id", F.inline("risks.risk"))
 
 
-def element_counts(docs: DataFrame) -> DataFrame:
-    """Loaded documents summarised by their numbers of coverages and risks."""
+def element_counts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Documents summarised by their numbers of coverages and risks, and columns ``more``."""
     return docs.select("xml_id", "id", "company", _count(F.col("coverage")).alias("coverages"),
-                       _count(F.col("risks.risk")).alias("risks"))
+                       _count(F.col("risks.risk")).alias("risks"), *more)
 
 
 def _count(arr: Column) -> Column:

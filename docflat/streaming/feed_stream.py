@@ -30,41 +30,40 @@ def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, ch
     """Ingest the first delivery (smallest ``feed_id``) of every transaction of the valid bodies.
 
     A streaming aggregation keeps, in the checkpointed state store, the smallest delivery seen
-    per transaction; each micro-batch emits the transactions it touched with their current
-    first delivery, written to ``target/batch=<id>``.  Bodies without a transaction id are
-    keyed by their own ``feed_id`` and so each kept once.  Because the state keeps the minimum,
-    the result does not depend on arrival order, batch sizes or restarts; a transaction that
-    shows up again only re-emits its first delivery, which :func:`read_first_deliveries`
-    collapses.
+    per transaction and the micro-batch that brought it.  A transaction is written to
+    ``target/batch=<id>`` only by that micro-batch, so in ``feed_id`` order each is written
+    once; if an earlier delivery arrives later, it is written too and
+    :func:`read_first_deliveries` lets it take the other's place.  Bodies without a transaction
+    id are all kept and need no state.  The result does not depend on arrival order, batch
+    sizes or restarts.
     """
     stream = stream_parquet(spark, feed_path, _table_schema(spark, feed_path), max_files_per_trigger)
     valid = fd.valid_documents(stream).select(*DEDUP_SCHEMA.fieldNames())
     guid = F.col("transactionInfoGUID")
-    firsts = (valid.groupBy(guid.alias("_guid"), F.when(guid.isNull(), F.col("feed_id")).alias("_own"))
-              .agg(F.min(F.struct(*DEDUP_SCHEMA.fieldNames())).alias("_first"))
-              .select("_first.*"))
+    firsts = (valid.where(guid.isNotNull()).withColumn("_batch_time", F.current_timestamp())
+              .groupBy(guid.alias("_guid"))
+              .agg(F.min(F.struct(*valid.columns, "_batch_time")).alias("_first"),
+                   F.max("_batch_time").alias("_last_time"))
+              .where("_first._batch_time = _last_time")
+              .select("_first.*").drop("_batch_time")
+              .unionByName(valid.where(guid.isNull())))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)
 
-    query = (firsts.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_until_caught_up(firsts, checkpoint, handle, "update")
 
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
     rows = read_batches(spark, target, DEDUP_SCHEMA)
     keyed = first_per_key(rows.where(F.col("transactionInfoGUID").isNotNull()), ["transactionInfoGUID"], ["feed_id"])
-    unkeyed = rows.where(F.col("transactionInfoGUID").isNull()).dropDuplicates(["feed_id"])
+    unkeyed = rows.where(F.col("transactionInfoGUID").isNull())
     return keyed.unionByName(unkeyed).withColumn("termEffectiveDate", epoch_millis_to_date("termEffectiveDate"))
 
 
 HOURLY_COUNTS = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("documents", T.LongType()),
-    T.StructField("loaded", T.LongType()), T.StructField("rejected", T.LongType()),
-])
-HOURLY_POLICIES = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("policyNumber", T.StringType()),
+    T.StructField("documents", T.LongType()), T.StructField("loaded", T.LongType()),
 ])
 
 
@@ -78,33 +77,27 @@ def stream_hourly(spark: SparkSession, feed_path: str, target: str, checkpoint:
                   max_files_per_trigger: int | None = None) -> None:
     """Hourly received / loaded / rejected counts and distinct policies, as a stream.
 
-    Each micro-batch adds its partial counts per hour and its distinct (hour, policy) pairs;
-    late rows land in the hour of their own ``received_at``.  The final figures are the sums of
-    the partials (see :func:`read_hourly`), so arrival order and batch sizes do not matter.
+    Each micro-batch parses its rows once and adds partial counts per hour and policy; late rows
+    land in the hour of their own ``received_at``.  :func:`read_hourly` sums the partials, so
+    arrival order and batch sizes do not matter.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = fd.feed_documents(batch).withColumn("window_start", hour_start("received_at"))
         valid = F.col("reason").isNull()
-        counts = docs.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("documents"), F.count_if(valid).alias("loaded"),
-            F.count_if(~valid).alias("rejected"))
-        policies = docs.where(valid & F.col("policyNumber").isNotNull()) \
-            .select("window_start", "policyNumber").distinct()
-        write_batch(counts, f"{target}/counts", batch_id)
-        write_batch(policies, f"{target}/policies", batch_id)
+        counts = (fd.feed_documents(batch)
+                  .groupBy(hour_start("received_at").alias("window_start"),
+                           F.when(valid, F.col("policyNumber")).alias("policyNumber"))
+                  .agg(F.count(F.lit(1)).alias("documents"), F.count_if(valid).alias("loaded")))
+        write_batch(counts, target, batch_id)
 
     stream = stream_parquet(spark, feed_path, _table_schema(spark, feed_path), max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, handle)
 
 
 def read_hourly(spark: SparkSession, target: str) -> DataFrame:
-    counts = read_batches(spark, f"{target}/counts", HOURLY_COUNTS).groupBy("window_start").agg(
-        *(F.sum(c).cast("long").alias(c) for c in ("documents", "loaded", "rejected")))
-    policies = (read_batches(spark, f"{target}/policies", HOURLY_POLICIES)
-                .groupBy("window_start").agg(F.count_distinct("policyNumber").alias("distinct_policies")))
-    return counts.join(policies, "window_start", "left").select(
-        "window_start", "documents", "loaded", "rejected",
-        F.coalesce(F.col("distinct_policies"), F.lit(0)).alias("distinct_policies"))
+    return read_batches(spark, target, HOURLY_COUNTS).groupBy("window_start").agg(
+        F.sum("documents").alias("documents"), F.sum("loaded").alias("loaded"),
+        F.sum(F.col("documents") - F.col("loaded")).alias("rejected"),
+        F.count_distinct("policyNumber").alias("distinct_policies"))
 
 
 DAILY_COUNTS = T.StructType([
@@ -138,26 +131,27 @@ XML_LOADED = T.StructType([
     T.StructField("company", T.StringType()), T.StructField("coverages", T.IntegerType()),
     T.StructField("risks", T.IntegerType()),
 ])
-XML_QUARANTINE = T.StructType([T.StructField("xml_id", T.LongType()), T.StructField("reason", T.StringType())])
+_REJECTED = [T.StructField("reason", T.StringType()), T.StructField("body", T.StringType())]
 
 
 def stream_xml(spark: SparkSession, xml_path: str, target: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
-    """Load XML documents as they arrive: loaded summaries to ``target/loaded``, malformed
-    bodies to ``target/quarantine``."""
+    """Load summaries of XML documents as they arrive; malformed ones keep a reason and their text.
+
+    Both go to ``target`` in one write, so that every body is parsed once.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = X.load_xml_documents(batch)
-        write_batch(X.element_counts(parsed.where("well_formed")), f"{target}/loaded", batch_id)
-        write_batch(parsed.where(~F.col("well_formed")).select("xml_id", F.lit("malformed").alias("reason")),
-                    f"{target}/quarantine", batch_id)
+        write_batch(X.element_counts(X.load_xml_documents(batch), *X.rejection()), target, batch_id)
 
     stream = stream_parquet(spark, xml_path, _table_schema(spark, xml_path), max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, handle)
 
 
 def read_xml_loaded(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, f"{target}/loaded", XML_LOADED)
+    rows = read_batches(spark, target, T.StructType(XML_LOADED.fields + _REJECTED))
+    return rows.where("reason is null").select(*XML_LOADED.fieldNames())
 
 
 def read_xml_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, f"{target}/quarantine", XML_QUARANTINE)
+    rows = read_batches(spark, target, T.StructType(XML_LOADED.fields + _REJECTED))
+    return rows.where("reason is not null").select("xml_id", "reason", "body")

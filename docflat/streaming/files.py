@@ -26,14 +26,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
-                        handler: Callable[[DataFrame, int], None]) -> None:
+                        handler: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Process everything available now through ``handler``, then stop.
 
     Progress is kept in ``checkpoint``; a later call resumes after the last committed batch.
     ``handler`` must write only batch-keyed output (see :func:`write_batch`), because a batch
     interrupted before its commit is handed to it again with the same id and rows.
     """
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -44,12 +44,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 exclude_batch: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch` under ``path`` (empty when none)."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(path)
-    if exclude_batch is not None:
-        df = df.where(df["batch"] != exclude_batch)
-    return df.drop("batch")
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -6,9 +6,8 @@ last committed high mark and at or before a new one.  Each run writes its rows t
 Readers only see committed runs, so a run stopped midway leaves no visible rows, and the next
 attempt reuses the same run number and overwrites the partial output.
 
-``load_feed_batches`` loads inbound feed batches as units: all pending batches are processed
-in one job whose output is partitioned by batch name and committed with dynamic partition
-overwrite; completed batch names are recorded afterwards, and recorded batches are skipped.
+``load_feed_batches`` loads inbound feed batches as units in the same way: one run takes all
+batches that no committed run holds, and a stopped run is redone whole.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docflat.operators.quality import write_checked
 from docflat.plans import feed as fd
 from docflat.plans.policies import EXTRACTORS, extract_tables
 from docflat.sources.fs import exists, list_names, read_text, write_text
@@ -79,41 +79,51 @@ def extracted_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-_PROGRESS_SCHEMA = T.StructType([T.StructField("batch_name", T.StringType())])
+_BATCH_NAME = T.StructType([T.StructField("batch_name", T.StringType())])
 
 
-def completed_batches(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/_progress"
-    if not exists(spark, path):
-        return spark.createDataFrame([], _PROGRESS_SCHEMA)
-    return spark.read.schema(_PROGRESS_SCHEMA).parquet(path)
+def _read_runs(spark: SparkSession, path: str, runs: list[int], schema: T.StructType) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", path)
+            .parquet(*[f"{path}/run={run}" for run in runs]).select(*schema.fieldNames()))
 
 
 def load_feed_batches(spark: SparkSession, feed: DataFrame, root: str) -> None:
-    """Load every feed batch not yet recorded as complete.
+    """Load every feed batch that no committed run holds.
 
-    Valid bodies go to ``root/loaded`` and rejected ones (with their reason) to
-    ``root/quarantine``, both partitioned by ``batch_name``, in one pass over the pending
-    rows.  Dynamic partition overwrite replaces the partitions of redone batches whole.
+    One run takes all pending batches in one pass: valid bodies and rejected ones (with their
+    reason and text) go to ``root/data/run=<n>``, the batch names to ``root/batches/run=<n>``.
     """
-    pending = feed.join(completed_batches(spark, root), "batch_name", "left_anti")
-    docs = fd.feed_documents(pending)
-    rows = fd.parsed_rows(docs, extra=("batch_name", "reason")).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantine"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("outcome", "batch_name").parquet(f"{root}/data"))
-    names = pending.select("batch_name").distinct()
-    names.write.mode("append").parquet(f"{root}/_progress")
+    runs = sorted(committed_runs(spark, root))
+    done = _read_runs(spark, f"{root}/batches", runs, _BATCH_NAME).select(F.col("batch_name").alias("_done"))
+    pending = feed.join(done, F.col("batch_name").eqNullSafe(F.col("_done")), "left_anti")
+    if pending.isEmpty():
+        return
+    run = max(runs, default=0) + 1
+    rows = fd.parsed_rows(fd.feed_documents(pending), extra=("batch_name", "reason", "body"))
+    write_checked(rows, F.col("reason"), f"{root}/data/run={run}")
+    pending.select("batch_name").distinct().write.mode("overwrite").parquet(f"{root}/batches/run={run}")
+    write_text(spark, f"{root}/{_RUNS}/run={run}", dt.datetime.now(dt.timezone.utc).isoformat())
 
 
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/data").where(F.col("outcome") == "loaded").drop("outcome", "reason")
+    """Valid rows of committed runs."""
+    return _read_feed(spark, root).where("reason is null").drop("reason", "body")
+
+
+def read_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected bodies of committed runs, each with its reason."""
+    return _read_feed(spark, root).where("reason is not null").select("feed_id", "batch_name", "reason", "body")
+
+
+def _read_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _read_runs(spark, f"{root}/data", sorted(committed_runs(spark, root)), fd.LOADED_FEED)
 
 
 def batch_report(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: documents, loaded and rejected rows."""
-    data = spark.read.parquet(f"{root}/data")
-    return data.groupBy("batch_name").agg(
+    return _read_feed(spark, root).groupBy("batch_name").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.count_if(F.col("outcome") == "loaded").alias("loaded"),
-        F.count_if(F.col("outcome") == "quarantine").alias("rejected"))
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"))

@@ -75,6 +75,26 @@ def test_dedup_ingest_survives_restarts_and_batch_sizes(spark, scratch):
         assert (sorted(set(got) - set(want)), sorted(set(want) - set(got)), len(got)) == ([], [], len(want))
 
 
+def test_dedup_ingest_writes_each_transaction_once_in_feed_order(spark, scratch):
+    src = os.path.join(scratch, "incoming")
+    body = json.dumps({"policyNumber": "P", "termEffectiveDate": 1700000000000, "transactionInfoGUID": "G"})
+    rows = [{"feed_id": i, "batch_name": "b", "received_at": T0, "body": body} for i in (5, 6, 7, 2, 9)]
+    _write_files(src, rows, 0, 1)
+    fs.ingest_first_deliveries(spark, src, f"{scratch}/target", f"{scratch}/ck", 1)
+    # The earlier delivery that arrived late is written too, and takes the place of the first.
+    assert sorted(r.feed_id for r in spark.read.parquet(f"{scratch}/target").collect()) == [2, 5]
+    assert [r.feed_id for r in fs.read_first_deliveries(spark, f"{scratch}/target").collect()] == [2]
+
+
+def test_numeric_batch_names_stay_text(spark, scratch):
+    rows = [{**r, "batch_name": name} for r, name in zip(_feed_rows(3), ("0000", "0001", None))]
+    feed = spark.createDataFrame(rows, "feed_id long, batch_name string, received_at timestamp, body string")
+    for _ in range(2):
+        inc.load_feed_batches(spark, feed, scratch)
+    assert {(r.batch_name, r.documents) for r in inc.batch_report(spark, scratch).collect()} == {
+        ("0000", 1), ("0001", 1), (None, 1)}
+
+
 def test_hourly_stream_equals_batch_counts(spark, scratch):
     rows = _feed_rows()
     src = os.path.join(scratch, "incoming")
@@ -97,11 +117,15 @@ def test_feed_batches_load_once_and_redo_interrupted_batches(spark, scratch):
     feed = spark.createDataFrame(rows, "feed_id long, batch_name string, received_at timestamp, body string")
     root = os.path.join(scratch, "load")
     inc.load_feed_batches(spark, feed.where("batch_name = 'batch-0'"), root)
-    # An interrupted attempt left stray rows in a batch that never completed.
-    stray = fd.parse_feed(feed.where("batch_name = 'batch-1'")).limit(1).withColumn("reason", F.lit(None).cast("string"))
-    stray.write.mode("append").parquet(f"{root}/data/outcome=loaded/batch_name=batch-1")
+    # A second run stopped after it wrote some rows and before it committed.
+    stray = spark.read.schema(fd.LOADED_FEED).parquet(f"{root}/data/run=1").limit(1)
+    stray.write.parquet(f"{root}/data/run=2/outcome=clean")
+    assert {r.batch_name for r in inc.batch_report(spark, root).collect()} == {"batch-0"}
     inc.load_feed_batches(spark, feed, root)
     inc.load_feed_batches(spark, feed, root)
+    assert sorted(inc.committed_runs(spark, root)) == [1, 2]
+    bodies = {r["feed_id"]: r["body"] for r in rows}
+    assert all(r.reason and r.body == bodies[r.feed_id] for r in inc.read_rejected(spark, root).collect())
     loaded = inc.read_loaded(spark, root)
     assert loaded.count() == loaded.select("feed_id").distinct().count() == fd.parse_feed(feed).count()
     report = {r.batch_name: (r.documents, r.loaded, r.rejected) for r in inc.batch_report(spark, root).collect()}
