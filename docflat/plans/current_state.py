@@ -1,53 +1,52 @@
 """A current-state table of policy terms, merged from batches of documents.
 
 The table holds one row per ``(policyNumber, termEffectiveDate)``: the transaction with the
-latest ``received_at``, ties to the greatest ``transactionInfoGUID``.  Each merge writes a new
-complete version folder (``version=N``) next to the previous ones, so a failed merge leaves
-the last good version readable and re-running a merge is harmless.  Merging is the same
-partial-then-final ``max`` over the union of the current rows and the new candidates, which is
-associative and idempotent: any split of the input into batches, in any order, any number of
-times, gives the same table.
+latest ``received_at``, ties to the greatest ``transactionInfoGUID``.  Its rows are stored by the
+year in which their term begins.  A merge rewrites only the years that its batch touches, into a
+new folder, and then commits by a marker that names the newest folder of every year.  A failed
+merge thus leaves the last good version readable, and repeating one is harmless.  Taking the
+latest row per key is associative and idempotent: any split of the input into batches, in any
+order, any number of times, gives the same table.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docflat.operators.dedup import last_per_key
-from docflat.plans.policies import CURRENT_COLUMNS, KEYS, current_state
-from docflat.sources.fs import exists, list_names
+from docflat.plans.policies import CURRENT_COLUMNS, KEYS, TERM_DATE, current_state
+from docflat.session import work_dir
+from docflat.sources.fs import list_names, read_text, write_text
 
 SOURCE = "source"
+_MARKERS = "_versions"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    found = []
-    for name in list_names(spark, path):
-        if name.startswith("version=") and exists(spark, f"{path}/{name}/_SUCCESS"):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete version of the table at ``path``, or None when there is none."""
-    versions = _versions(spark, path)
+def _newest(spark: SparkSession, path: str) -> tuple[int, dict[str, int], StructType | None]:
+    """Number of the last version, the version that wrote each year, and the table's schema."""
+    versions = [int(name.split("=", 1)[1]) for name in list_names(spark, f"{path}/{_MARKERS}")
+                if name.startswith("version=") and not name.endswith(".tmp")]
     if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+        return 0, {}, None
+    marker = json.loads(read_text(spark, f"{path}/{_MARKERS}/version={max(versions)}"))
+    return max(versions), marker["years"], StructType.fromJson(marker["schema"])
 
 
-def merge_candidates(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Merge candidate rows into ``current`` by the latest-wins rule.
+def _read_years(spark: SparkSession, path: str, years: dict[str, int], schema: StructType) -> DataFrame:
+    if not years:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path}/version={version}/{year}" for year, version in sorted(years.items())]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
-    ``candidates`` must already hold one row per key (as :func:`current_state` returns), so an
-    empty table takes them as they are.
-    """
-    if current is None:
-        return candidates
-    both = current.unionByName(candidates)
-    picked = last_per_key(both, KEYS, ["received_at", "transactionInfoGUID"])
-    return picked.select(*both.columns)
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of the table at ``path``, or None when there is none."""
+    version, years, schema = _newest(spark, path)
+    return _read_years(spark, path, years, schema) if version else None
 
 
 def merge_documents(spark: SparkSession, path: str, documents: DataFrame, source: str | None = None) -> int:
@@ -55,13 +54,24 @@ def merge_documents(spark: SparkSession, path: str, documents: DataFrame, source
 
     ``source``, when given, tags the rows coming from this batch in a ``source`` column.
     """
-    candidates = current_state(documents)
+    rows = current_state(documents)
     if source is not None:
-        candidates = candidates.withColumn(SOURCE, F.lit(source))
-    merged = merge_candidates(read_current(spark, path), candidates)
-    versions = _versions(spark, path)
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+        rows = rows.withColumn(SOURCE, F.lit(source))
+    last, years, _ = _newest(spark, path)
+    schema = rows.schema
+    if last:
+        batch = work_dir(spark, "policy-candidates")
+        rows.write.parquet(batch)
+        rows = spark.read.parquet(batch)
+        touched = {f"year={r[0]}" for r in rows.select(F.year(TERM_DATE)).distinct().collect()}
+        stored = _read_years(spark, path, {y: v for y, v in years.items() if y in touched}, schema)
+        rows = last_per_key(stored.unionByName(rows), KEYS, ["received_at", "transactionInfoGUID"])
+    version = last + 1
+    (rows.withColumn("year", F.year(TERM_DATE)).hint("rebalance", "year")
+     .write.mode("overwrite").partitionBy("year").parquet(f"{path}/version={version}"))
+    written = [name for name in list_names(spark, f"{path}/version={version}") if name.startswith("year=")]
+    write_text(spark, f"{path}/{_MARKERS}/version={version}", json.dumps(
+        {"years": years | dict.fromkeys(written, version), "schema": schema.jsonValue()}))
     return version
 
 
