@@ -22,8 +22,9 @@ from docflat.operators.nested import (
     unnest_two_levels,
     unnest_two_levels_lossless,
 )
-from docflat.operators.relational import sort_rows, top_k_per_group
+from docflat.operators.relational import pivot_counts, sort_rows, top_k_per_group
 from docflat.schemas import DATE_FIELDS, HEADER_FIELDS
+from docflat.session import work_dir
 
 KEYS = ["policyNumber", "termEffectiveDate"]
 TERM_DATE = "termEffectiveDate"
@@ -256,10 +257,10 @@ def top_answers(df: DataFrame, k: int = 20) -> DataFrame:
 
 
 def policies_without_accounts(df: DataFrame) -> DataFrame:
-    cur = current_rows(df, ["transactionInfoGUID", "accounts"])
+    """Terms whose current transaction has no accounts; only that fact is shuffled, no account."""
     state = (F.when(F.col("accounts").isNull(), F.lit("null"))
              .when(F.size("accounts") == 0, F.lit("empty")))
-    return (cur.select(*KEYS, "transactionInfoGUID", state.alias("accounts_state"))
+    return (current_rows(df.withColumn("accounts_state", state), ["transactionInfoGUID", "accounts_state"])
             .where(F.col("accounts_state").isNotNull()))
 
 
@@ -322,31 +323,22 @@ def party_role_counts(df: DataFrame) -> DataFrame:
 
 
 def state_company_pivot(df: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
-    """Rows per state with one count column per company (found in the data unless given).
-
-    Finding the companies is one small distinct job; the counts are then conditional counts in
-    a single partial-then-final aggregation, so the table is shuffled once.
-    """
-    if companies is None:
-        found = df.where(F.col("companyCode").isNotNull()).select("companyCode").distinct().collect()
-        companies = sorted(r[0] for r in found)
-    counts = df.groupBy("primaryRiskState").agg(
-        *[F.count_if(F.col("companyCode") == F.lit(c)).alias(c) for c in companies],
-        F.count(F.lit(1)).alias("total"),
-    )
-    return sort_rows(counts, ["primaryRiskState"])
+    """Rows per state with one count column per company (found in the data unless given)."""
+    return sort_rows(pivot_counts(df, ["primaryRiskState"], "companyCode", companies), ["primaryRiskState"])
 
 
 def premium_scale_outliers(df: DataFrame, factor: float = 100.0, accuracy: int = 10000) -> DataFrame:
     """Transactions whose full-term premium is at least ``factor`` times their state's median.
 
     Catches amounts entered in the wrong unit (for example cents as dollars).  The median per
-    state comes from a mergeable quantile sketch, one small row per state, which is then joined
-    back to the rows (Catalyst broadcasts it when its size statistics allow).
+    state comes from a mergeable quantile sketch.  The medians are written out and read back, so
+    that Spark knows how small they are and broadcasts them instead of shuffling rows by state.
     """
     rows = df.where(F.col("primaryRiskState").isNotNull() & F.col("fullTermAmount").isNotNull())
-    medians = rows.groupBy("primaryRiskState").agg(
-        F.percentile_approx("fullTermAmount", 0.5, accuracy).alias("state_median"))
+    path = work_dir(df.sparkSession, "state-medians")
+    rows.groupBy("primaryRiskState").agg(
+        F.percentile_approx("fullTermAmount", 0.5, accuracy).alias("state_median")).write.parquet(path)
+    medians = df.sparkSession.read.parquet(path)
     joined = rows.select("transactionInfoGUID", "received_at", "policyNumber", "primaryRiskState",
                          "fullTermAmount").join(medians, "primaryRiskState")
     ratio = F.when(F.col("state_median") > 0, F.col("fullTermAmount") / F.col("state_median"))

@@ -24,13 +24,14 @@ from docflat.plans import feed as fd
 from docflat.plans import parties as pt
 from docflat.plans import policies as P
 from docflat.plans import xml_policies as X
-from docflat.schemas import DATE_FIELDS, HEADER_FIELDS
+from docflat.schemas import DATE_FIELDS, HEADER_FIELDS, POLICY_DOCUMENT, STORED_POLICY
 from docflat.session import read_table, work_dir
 from docflat.sources.files import write_json_lines
+from docflat.sources.json_docs import read_json_typed
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "policy_docs")
+    return read_table(spark, base_dir, "policy_docs", STORED_POLICY)
 
 
 # Flat tables ----------------------------------------------------------------------------------
@@ -75,10 +76,25 @@ def policy_answers_all_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 def policy_json_extract_all(spark: SparkSession, base_dir: str, names: Sequence[str] | None = None,
                             zone: str = "UTC", out_dir: str | None = None) -> DataFrame:
     """Write the flat policy tables and report the rows written to each."""
-    tables = P.extract_tables(_docs(spark, base_dir), names, zone)
     root = out_dir or work_dir(spark, "policy_json_extract_all")
-    counts = []
-    for name, table in tables.items():
+    return write_flat_tables(_docs(spark, base_dir), root, names, zone)
+
+
+def extract_json_files(spark: SparkSession, path: str, out_dir: str, names: Sequence[str] | None = None,
+                       zone: str = "UTC", multiline: bool = True) -> DataFrame:
+    """Write the flat policy tables of a JSON file, or a folder of them, to ``out_dir``.
+
+    Each file holds one document or a list of them; with ``multiline`` off, one document per
+    line, so that large files are split among tasks.  Returns the rows written to each table.
+    """
+    return write_flat_tables(read_json_typed(spark, path, POLICY_DOCUMENT, multiline), out_dir, names, zone)
+
+
+def write_flat_tables(docs: DataFrame, root: str, names: Sequence[str] | None = None,
+                      zone: str = "UTC") -> DataFrame:
+    """Write the named flat tables of ``docs`` to folders of ``root``; returns their row counts."""
+    spark, counts = docs.sparkSession, []
+    for name, table in P.extract_tables(docs, names, zone).items():
         table.write.mode("overwrite").parquet(f"{root}/{name}")
         counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
@@ -259,7 +275,7 @@ def policy_header_to_json(spark: SparkSession, base_dir: str, out_dir: str | Non
 def policy_feed_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid feed documents; valid rows and rejected bodies are written to two tables in one pass."""
     docs = fd.feed_documents(read_table(spark, base_dir, "policy_feed"))
-    rows = fd.parsed_rows(docs, extra=("batch_name", "reason"))
+    rows = fd.parsed_rows(docs, extra=("batch_name", "reason", "body"))
     path = out_dir or work_dir(spark, "policy_feed_parse")
     write_checked(rows, F.col("reason"), path)
     return read_clean(spark, rows.drop("reason").schema, path).select(*fd.PARSED_COLUMNS)
@@ -287,9 +303,9 @@ def _xml(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def policy_xml_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Well-formed XML documents as nested rows; malformed ones are quarantined by xml_id."""
+    """Well-formed XML documents as nested rows; malformed ones are quarantined with their text."""
     parsed = X.load_xml_documents(_xml(spark, base_dir))
-    rows = parsed.select(*X.LOADED_COLUMNS, X.xml_reason().alias("reason"))
+    rows = parsed.select(*X.LOADED_COLUMNS, *X.rejection())
     path = out_dir or work_dir(spark, "policy_xml_load")
     write_checked(rows, F.col("reason"), path)
     return read_clean(spark, rows.drop("reason").schema, path).select(*X.LOADED_COLUMNS)

@@ -62,11 +62,16 @@ POLICY_DOCUMENT = T.StructType(
     ]
 )
 
-# The same document with its parties, as stored once decoded.
+# The same document with its parties.
 POLICY_DOCUMENT_WITH_PARTIES = T.StructType(
     POLICY_DOCUMENT.fields + [T.StructField("parties", T.ArrayType(PARTY))]
 )
 
+# Table policy_docs: decoded documents with the time each was received.
+STORED_POLICY = T.StructType(
+    [T.StructField("received_at", T.TimestampType())] + POLICY_DOCUMENT_WITH_PARTIES.fields
+)
+
 PERSON_NAME = T.StructType([
     T.StructField("givenName", T.StringType()),
     T.StructField("middleName", T.StringType()),
@@ -79,8 +84,8 @@ PERSON_NAME = T.StructType([
 # A person document: one ``name`` object.
 PERSON_DOCUMENT = T.StructType([T.StructField("name", PERSON_NAME)])
 
-# Fields the person schema declares as required.
-PERSON_REQUIRED = ["givenName", "surname"]
+# Table people_docs: person documents with their number.
+STORED_PERSON = T.StructType([T.StructField("person_id", T.LongType())] + PERSON_DOCUMENT.fields)
 
 # An XML policy document: attributes and leaves are all kept as text.
 XML_POLICY = T.StructType([

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _checkpoint_root(spark: SparkSession) -> str | None:
@@ -39,6 +40,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/docflat/{job}/{uuid.uuid4().hex}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the parquet table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str,
+               schema: StructType | None = None) -> DataFrame:
+    """Read the parquet table ``name`` stored under ``base_dir``.
+
+    With ``schema``, columns and nested fields are matched by name; absent ones are NULL.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

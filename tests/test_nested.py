@@ -5,7 +5,6 @@ import random
 from pyspark.sql import functions as F
 
 from docflat.operators.nested import answers_all_levels, unnest, unnest_two_levels
-from docflat.operators.relational import union_by_name
 from docflat.plans import policies as P
 from docflat.schemas import POLICY_DOCUMENT, POLICY_DOCUMENT_WITH_PARTIES
 from docflat.sources.json_docs import read_json_typed
@@ -81,7 +80,7 @@ def _composed(df):
     answers = (unnest(accounts.where(F.size("questionAnswers") > 0), "questionAnswers",
                       keys + ["accountNumber", "accountType"]))
     plain = accounts.where(F.col("questionAnswers").isNull()).drop("questionAnswers")
-    return union_by_name(plain, answers)
+    return plain.unionByName(answers, allowMissingColumns=True)
 
 
 def _random_docs(seed):

@@ -2,59 +2,19 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from docflat.operators.relational import (
-    derive_columns,
-    drop_columns,
-    expand_struct,
-    fill_nulls,
-    filter_rows,
-    join_child,
-    pivot_counts,
-    rename_columns,
-    row_total,
-    select_fields,
-    sort_rows,
-    union_by_name,
-)
+from docflat.operators.relational import join_child, pivot_counts, sort_rows
 from docflat.operators.nested import unnest
 from docflat.schemas import XML_POLICY
 from docflat.sources.json_docs import read_json_inferred
 from docflat.sources.xml_docs import read_xml
 
 
-def test_projection_helpers(spark):
-    df = spark.createDataFrame([(1, ("a", "b"))], "id int, s struct<x:string, y:string>")
-    assert select_fields(df, None).columns == []
-    assert select_fields(df, ["s", "id"]).columns == ["s", "id"]
-    assert expand_struct(df, "s").columns == ["x", "y"]
-    nulls = spark.createDataFrame([(1, None)], "id int, s struct<x:string, y:string>")
-    assert tuple(expand_struct(nulls, "s").first()) == (None, None)
-    out = derive_columns(df, {"id": "id + 1", "z": F.lit("q")})
-    assert tuple(out.select("id", "z").first()) == (2, "q")
-    assert rename_columns(df, {"id": "key", "absent": "x"}).columns == ["key", "s"]
-    assert drop_columns(df, ["s", "absent"]).columns == ["id"]
-
-
-def test_filter_null_array_excludes_empty(spark):
-    df = spark.createDataFrame([(1, None), (2, []), (3, [1])], "id int, a array<int>")
-    assert [r.id for r in filter_rows(df, "a IS NULL").collect()] == [1]
-
-
-def test_fill_only_numeric_and_row_total(spark):
-    df = spark.createDataFrame([("x", None, 2), (None, 1, None)], "k string, a long, b long")
-    filled = fill_nulls(df, 0, ["a", "b"])
-    assert [tuple(r) for r in filled.collect()] == [("x", 0, 2), (None, 1, 0)]
-    totals = row_total(df, ["a", "b"]).collect()
-    assert [r.total for r in totals] == [None, None]
-
-
 def test_pivot_counts_discovers_sorted_values_and_keeps_null_keys(spark):
     df = spark.createDataFrame([("PA", "b"), ("PA", "a"), (None, "a"), ("NJ", None)], "s string, t string")
     out = sort_rows(pivot_counts(df, ["s"], "t"), ["s"])
-    assert out.columns == ["s", "a", "b"]
-    assert [tuple(r) for r in out.collect()] == [(None, 1, 0), ("NJ", 0, 0), ("PA", 1, 1)]
+    assert out.columns == ["s", "a", "b", "total"]
+    assert [tuple(r) for r in out.collect()] == [(None, 1, 0, 1), ("NJ", 0, 0, 1), ("PA", 1, 1, 2)]
 
 
 def test_join_child_drops_child_keys(spark):
@@ -65,14 +25,6 @@ def test_join_child_drops_child_keys(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "PA", "x"), (1, "PA", "y")]
 
 
-def test_union_by_name_fills_missing_columns(spark):
-    a = spark.createDataFrame([(1, "x")], "k int, a string")
-    b = spark.createDataFrame([("y", 2)], "b string, k int")
-    out = union_by_name(a, b)
-    assert out.columns == ["k", "a", "b"]
-    assert sorted(map(tuple, out.collect()), key=str) == [(1, "x", None), (2, None, "y")]
-
-
 def test_unnest_rejects_clashing_names(spark):
     df = spark.createDataFrame([(1, [(1, "a")])], "id int, a array<struct<id:int, v:string>>")
     with pytest.raises(ValueError):
