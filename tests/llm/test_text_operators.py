@@ -61,6 +61,17 @@ def test_near_duplicates_form_one_class(spark):
     assert {r.doc_id for r in keep_one_per_class(table(spark, rows)).collect()} == {2, 3, 4, 6}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    template = prose(50, 250)
+    texts = [f"{template} {prose(60 + i, 50)}" for i in range(60)]
+    rows = [(i, text, "a") for i, text in enumerate(texts)]
+    rows += [(100 + i, f"{texts[i]} {prose(200 + i, 50)}", "a") for i in range(0, 60, 3)]
+    # Most texts don't use the template, so its shingles keep their full weight.
+    rows += [(1000 + i, prose(1000 + i, 20), "a") for i in range(200)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, rows)).collect()}
+    assert found == {i: i - 100 if 100 <= i < 1000 else i for i, _, _ in rows}
+
+
 def test_common_lines_leave_the_later_document(spark):
     a, b = prose(5).split("\n"), prose(6).split("\n")
     rows = [(1, "\n".join(a), "a"), (2, "\n".join([b[0], a[2], a[3], "", b[1]]), "a"), (3, b[1], "a")]
