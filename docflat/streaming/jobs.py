@@ -1,7 +1,7 @@
 """Restartable load jobs over stored tables: functions of ``(spark, base_dir)``.
 
-Each job runs its load to completion, then runs it again as a restart would (which must find
-nothing left to do), and returns the loaded result.
+Each job loads what has arrived since its last run into ``out_dir`` and returns the loaded result.
+``max_files_per_trigger`` cuts a stream's backlog into micro-batches of that many files.
 """
 
 from __future__ import annotations
@@ -20,31 +20,39 @@ def _path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def policy_feed_dedup_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def policy_feed_dedup_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """First delivery of every transaction in the valid feed, ingested as a restartable stream."""
     root = out_dir or work_dir(spark, "policy_feed_dedup_ingest")
-    fs.ingest_first_deliveries(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint")
+    fs.ingest_first_deliveries(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint",
+                               max_files_per_trigger)
     return fs.read_first_deliveries(spark, f"{root}/target")
 
 
-def policy_feed_stream_hourly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def policy_feed_stream_hourly(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly received, loaded and rejected feed documents and distinct policies, as a stream."""
     root = out_dir or work_dir(spark, "policy_feed_stream_hourly")
-    fs.stream_hourly(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint")
+    fs.stream_hourly(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint",
+                     max_files_per_trigger)
     return fs.read_hourly(spark, f"{root}/target")
 
 
-def late_arrival_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_arrival_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per arrival day, documents and late documents, as a stream."""
     root = out_dir or work_dir(spark, "late_arrival_daily")
-    fs.stream_late_arrivals(spark, _path(base_dir, "policy_docs"), f"{root}/target", f"{root}/checkpoint")
+    fs.stream_late_arrivals(spark, _path(base_dir, "policy_docs"), f"{root}/target", f"{root}/checkpoint",
+                            max_files_per_trigger)
     return fs.read_late_arrivals(spark, f"{root}/target")
 
 
-def policy_xml_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def policy_xml_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """XML documents loaded as a restartable stream with a quarantine for malformed bodies."""
     root = out_dir or work_dir(spark, "policy_xml_stream_load")
-    fs.stream_xml(spark, _path(base_dir, "policy_xml"), f"{root}/target", f"{root}/checkpoint")
+    fs.stream_xml(spark, _path(base_dir, "policy_xml"), f"{root}/target", f"{root}/checkpoint",
+                  max_files_per_trigger)
     return fs.read_xml_loaded(spark, f"{root}/target")
 
 
