@@ -32,6 +32,8 @@ SLOTS, BLOCK = 1 << 18, 1 << 12
 #: Shingles in fewer than a third of the documents weigh the same, so the size of a group of
 #: copies doesn't lower the similarity within it; only text found almost everywhere counts less.
 COMMON_SHARE = 1 / 3
+#: Shingle bytes of the texts in one block; two blocks are compared at a time.
+BLOCK_BYTES = 2 << 20
 _PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\-_*#=+~`^%&@$"
 
 
@@ -160,15 +162,82 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Dat
         .where(F.col("similarity") >= similarity).select("a", "b")
 
 
+def block_links(texts: list[np.ndarray], first: np.ndarray, label: np.ndarray, idf: np.ndarray,
+                similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that join all texts which the similarity connects, as positions in ``texts``.
+
+    Every text in ``first`` is compared with all others; texts with the same ``label`` are joined
+    already.  The similarity is that of :func:`weighted_jaccard`.
+    """
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    flat = np.concatenate(texts).astype(np.uint64)
+    weight = idf[flat % SLOTS].astype(np.float64)
+    total = np.bincount(row, weight, len(texts))
+    # The k-th repeat of a shingle is an item of its own, so that shared repeats count.
+    place = np.arange(len(flat))
+    new = np.append(True, (flat[1:] != flat[:-1]) | (row[1:] != row[:-1]))
+    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+    _, item, count = np.unique(flat << np.uint64(32) | repeat.astype(np.uint64),
+                               return_inverse=True, return_counts=True)
+    common = count[item] > 1
+    row, item, weight = row[common], item[common], weight[common]
+    ends = np.searchsorted(row, np.arange(len(texts) + 1))
+    mine, label = np.zeros(len(count)), label.copy()
+    for x in first.tolist():
+        own = slice(ends[x], ends[x + 1])
+        mine[item[own]] = weight[own]
+        shared = np.bincount(row, mine[item], len(texts))
+        mine[item[own]] = 0
+        near = np.flatnonzero((shared >= similarity * (total + total[x] - shared))
+                              & (label != label[x]))
+        joined, at = np.unique(label[near], return_index=True)
+        yield from ((x, y) for y in near[at].tolist())
+        label[np.isin(label, joined)] = label[x]
+
+
+def _links_within_bands(judged: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
+    """Links (a, b) among the texts of each band.
+
+    ``judged`` has the columns band, id, bytes and hit; texts with a hit are linked to the same
+    text, so only pairs with at least one other text are compared.  A band's texts are dealt to
+    blocks of bounded size, and every two blocks meet in a group of their own.
+    """
+    def blocks(hit: str) -> Column:
+        return F.ceil(F.sum(F.when(F.expr(hit), F.col("bytes") + 256)) / BLOCK_BYTES).cast("int")
+
+    # Bands with the same texts need to be looked at once.
+    bands = judged.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("same"),
+        blocks("not hit").alias("free"), F.coalesce(blocks("hit"), F.lit(0)).alias("joined")) \
+        .where("n > 1 and free > 0").dropDuplicates(["n", "same"]).drop("n", "same")
+    dealt = judged.join(bands, "band").withColumn("block", F.expr(
+        "if(hit, free + pmod(xxhash64(id), joined), pmod(xxhash64(id), free))").cast("int"))
+    placed = dealt.withColumn("other", F.explode(F.expr(
+        "sequence(0, if(hit, free, free + joined) - 1)"))).select(
+            "band", "id", "hit", "block", F.least("block", "other").alias("i"),
+            F.greatest("block", "other").alias("j"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, hit = group["id"].to_numpy(), group["hit"].to_numpy()
+        first = np.flatnonzero(group["block"].to_numpy() == group["i"][0].as_py())
+        label = np.where(hit, len(ids), np.arange(len(ids)))
+        shingled = [np.frombuffer(x.as_buffer(), np.uint32) for x in group["shingles"]]
+        links = np.array([*block_links(shingled, first, label, idf.value, similarity)], np.int64)
+        a, b = links.reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return placed.join(texts, "id").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of near-duplicates of every document: ``doc_id``, ``class_id`` and ``kept``.
 
     Two texts are linked if the weighted Jaccard similarity of their five-word shingles reaches
     ``similarity``; a class is what links connect, named by its smallest id, and that document is
     ``kept``.  Case, spacing and ASCII punctuation don't count.  Texts with the same words are
-    compared once.  Within a band, texts are compared with the one that shares most bands with
-    others, then the rest likewise for as long as that finds links, so a large group of copies
-    costs comparisons in proportion to its size.
+    compared once.  Within a band, texts are first compared with the one that shares most bands
+    with others, so a large group of copies costs comparisons in proportion to its size; then
+    every text without a link to that one is compared with all others of the band.
 
     One row comes back per row of ``docs``.  Null, empty and wordless texts are classes of their
     own.  Rows that repeat an id belong to one class.  Rows with a null id have a null class and
@@ -203,34 +272,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     same = worded.select("id", "k1", "k2").join(first, ["k1", "k2"]).where("id <> first") \
         .select(F.col("first").alias("a"), F.col("id").alias("b"))
     distinct = worded.join(first.withColumnRenamed("first", "id"), ["id", "k1", "k2"], "left_semi")
-    member = distinct.select("id", F.explode("bands").alias("band"))
+    member = distinct.select("id", F.length("shingles").alias("bytes"),
+                             F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     member = stored(member.join(shared, "band"), "members")
-    degree = member.groupBy("id").agg(F.sum("n").alias("degree"))
-    open_ = stored(member.select("band", "id").join(degree, "id"), "open-0")
-    involved = stored(open_.select("id").distinct(), "involved")
-    compared = stored(texts.select("id", "shingles").join(small_side(involved, 16), "id", "left_semi")
+    involved = stored(member.groupBy("id").agg(F.sum("n").alias("degree")), "involved")
+    compared = stored(texts.select("id", "shingles")
+                      .join(small_side(involved.select("id"), 16), "id", "left_semi")
                       .dropDuplicates(["id"]), "compared")
-    links, step = [same], 0
-    while True:
-        hubs = open_.groupBy("band").agg(
-            F.max(F.struct("degree", (-F.col("id")).alias("i"))).alias("top")) \
-            .select("band", (-F.col("top.i")).alias("a"))
-        tried = stored(open_.join(hubs, "band").where("id <> a"), f"tried-{step}")
-        pairs = tried.select("a", F.col("id").alias("b")).distinct()
-        found = stored(_verified(pairs, compared, idf, similarity), f"links-{step}")
-        if found.isEmpty():
-            break
-        links.append(found)
-        judged = tried.join(found.select("a", F.col("b").alias("id"), F.lit(True).alias("hit")),
-                            ["a", "id"], "left")
-        useful = judged.where("hit").select("band").distinct()
-        step += 1
-        open_ = stored(judged.where("hit is null").select("band", "id", "degree")
-                       .join(useful, "band", "left_semi"), f"open-{step}")
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.unionByName(more)
+    hubs = member.join(involved, "id").groupBy("band").agg(
+        F.max(F.struct("degree", (-F.col("id")).alias("i"))).alias("top")) \
+        .select("band", (-F.col("top.i")).alias("a"))
+    tried = stored(member.join(hubs, "band").where("id <> a").select("band", "a", "id", "bytes"),
+                   "tried")
+    pairs = tried.select("a", F.col("id").alias("b")).distinct()
+    found = stored(_verified(pairs, compared, idf, similarity), "hub-links")
+    judged = stored(tried.join(found.select("a", F.col("b").alias("id"), F.lit(True).alias("hit")),
+                               ["a", "id"], "left")
+                    .select("band", "id", "bytes", F.coalesce("hit", F.lit(False)).alias("hit")),
+                    "judged")
+    within = stored(_links_within_bands(judged, compared, idf, similarity), "band-links")
+    edges = same.unionByName(found).unionByName(within)
     classes = smallest_reachable(edges)
     return texts.select("id").join(classes, "id", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id")) \

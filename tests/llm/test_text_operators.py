@@ -72,6 +72,18 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert found == {i: i - 100 if 100 <= i < 1000 else i for i, _, _ in rows}
 
 
+def test_near_duplicate_pairs_among_many_texts_of_one_template(spark):
+    template = prose(50, 257)
+    rows = []
+    for i in range(300):
+        own = prose(5000 + i, 17)
+        rows += [(2 * i + k, f"{template} {own} {prose(6000 + 2 * i + k, 25)}", "a") for k in range(2)]
+    # Most texts don't use the template, so its shingles keep their full weight.
+    rows += [(10000 + i, prose(10000 + i, 20), "a") for i in range(1500)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, rows)).collect()}
+    assert found == {i: i - i % 2 if i < 10000 else i for i, _, _ in rows}
+
+
 def test_common_lines_leave_the_later_document(spark):
     a, b = prose(5).split("\n"), prose(6).split("\n")
     rows = [(1, "\n".join(a), "a"), (2, "\n".join([b[0], a[2], a[3], "", b[1]]), "a"), (3, b[1], "a")]
