@@ -91,6 +91,14 @@ def test_common_lines_leave_the_later_document(spark):
     assert found == {1: ("\n".join(a), 0), 2: (f"{b[0]}\n\n{b[1]}", 2), 3: ("", 1)}
 
 
+def test_repeated_moved_and_short_common_lines_leave_too(spark):
+    a, b, verse = prose(5).split("\n"), prose(6).split("\n"), prose(7).split()[:9]
+    rows = [(1, "\n".join([*a, *verse]), "a"), (2, "\n".join([a[3], b[0], a[2], a[3], a[2], a[2]]), "a"),
+            (3, "\n".join([b[1], *verse[2:8], b[2], *verse[:4]]), "a")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_common_lines(table(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (b[0], 5), 3: ("\n".join([b[1], b[2], *verse[:4]]), 6)}
+
+
 def test_patience_matches_rise_in_both():
     rng = random.Random(1)
     for _ in range(200):
