@@ -24,10 +24,16 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: name, then one of = : := =>, then a quoted literal or a bare value.
+#: A type between a name and its value, as in ``name: &'static str = "..."``.
+_TYPE = (r"[?!]?:[ \t]*+&?(?:'\w++[ \t]++)?(?:mut[ \t]++)?[A-Za-z_][\w.:]*+(?:[\[<][^=\n\"']{0,99}[\]>])?"
+         r"(?:[ \t]*+\|[ \t]*+[\w.]++)*+\??(?:[ \t]++=(?![=>])|=(?=[ \t]*+[\"']))")
+#: name, maybe as a quoted subscript, then a type and = or one of = : := =>, then a quoted literal
+#: or a bare value.
 _PAIR = re.compile(
-    r"(?<![\w.$-])([A-Za-z_$][\w.$-]*+)[\"']?[ \t]*+(?::=|=>|[=:])[ \t]*+"
+    r"(?<![\w.$-])([A-Za-z_$][\w.$-]*+)(?:[\"'](?:[ \t]*+\])?)?[ \t]*+(?:" + _TYPE + r"|:=|=>|[=:])[ \t]*+"
     r"(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|([^\s\"',;(){}\[\]]++))", re.ASCII)
+#: An XML element that holds nothing but text.
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>\s*+([^<>]*[^<>\s])\s*+</\1\s*+>", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: How strongly a part of a name, or two parts in a row, suggests a secret.
 NAME_SCORES = {
@@ -58,6 +64,12 @@ def named_literals(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     constants: dict[str, tuple[int, int]] = {}
     found = set()
+
+    def judge(name: str, span: tuple[int, int]) -> None:
+        score = name_score(name)
+        if score and (weight := literal_score(text[span[0]:span[1]])) and score + weight >= MIN_SCORE:
+            found.add(span)
+
     for match in _PAIR.finditer(text):
         name, group = match[1], match.lastindex
         value = match[group]
@@ -66,9 +78,9 @@ def named_literals(text: str) -> set[tuple[int, int]]:
         else:
             span = match.span(group)
         constants[name] = span
-        score = name_score(name)
-        if score and (weight := literal_score(text[span[0]:span[1]])) and score + weight >= MIN_SCORE:
-            found.add(span)
+        judge(name, span)
+    for match in _ELEMENT.finditer(text):
+        judge(match[1], match.span(2))
     return found
 
 
@@ -77,7 +89,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         patterns = sorted(spans)
         spans += [(start, 3, end) for start, end in named_literals(text)
                   if not any(a <= start and end <= b for a, _, b in patterns)]

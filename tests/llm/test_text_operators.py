@@ -191,3 +191,13 @@ def test_secrets():
                      ("access", f"AKIA{'A1' * 9}"), ("hex", value)]
     assert find_secrets("secret:token =abcdefg") == []
     assert not re.search("password", "".join(t for _, t in found))
+
+
+@pytest.mark.parametrize("form", [
+    'db_pwd: str = "{}"', 'const signingKey: string = "{}"', 'let api_secret: &str = "{}"',
+    "static DB_PWD: &'static str = \"{}\"", 'db_pwd: Optional[str] = "{}"', 'cfg["db_pwd"] = "{}"',
+    "os.environ['DB_PWD'] = '{}'", "<password>{}</password>", '<db:pwd id="1">\n {} </db:pwd>'])
+def test_secrets_in_typed_subscripted_and_xml_names(form):
+    # The credential is made up for the test.
+    text = form.format("Zk93hfQ0pLm2")
+    assert [text[a:b] for kind, a, b in find_secrets(text) if kind == "named"] == ["Zk93hfQ0pLm2"]
