@@ -1,6 +1,7 @@
 """Quality rules: plain limits on word statistics, then robust multivariate outliers.
 
-Per language and source, the minimum-covariance-determinant estimate gives the centre and shape
+Per language and source (per language, or for the whole table, where these are too few documents),
+the minimum-covariance-determinant estimate gives the centre and shape
 of the bulk of the documents; a document far from it by Mahalanobis distance is rejected.  All
 work is native: statistics within the row, estimates by grouped aggregation.
 """
@@ -19,7 +20,7 @@ MAX_REPEAT_PERCENT = 50
 #: Share of a group's documents that the estimate rests on.
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 4
-#: Groups with fewer documents have no estimate: their documents are kept.
+#: Groups with fewer documents have no estimate of their own and use that of the next wider group.
 MIN_GROUP = 50
 #: Squared distance beyond which a document is an outlier.
 MAX_DISTANCE = 60.0
@@ -27,7 +28,8 @@ MAX_DISTANCE = 60.0
 CHI2_MEDIAN = 3.3567
 
 _DIMS = range(4)
-_GROUP = ("lang", "source")
+#: Level 0 is a language and source, 1 a language, 2 the whole table.
+_GROUP = ("_tier", "lang", "source")
 
 
 def _vector() -> list[tuple[Column, float]]:
@@ -42,12 +44,13 @@ def _vector() -> list[tuple[Column, float]]:
 
 
 def _same_group(left: DataFrame, right: DataFrame) -> Column:
-    return (left["lang"].eqNullSafe(right["_lang"])) & (left["source"].eqNullSafe(right["_source"]))
+    return ((left["_tier"] == right["__tier"]) & left["lang"].eqNullSafe(right["_lang"])
+            & left["source"].eqNullSafe(right["_source"]))
 
 
 def _attach(stats: DataFrame, estimate: DataFrame) -> DataFrame:
     renamed = estimate.withColumnsRenamed({c: f"_{c}" for c in _GROUP})
-    return stats.join(renamed, _same_group(stats, renamed), "left").drop("_lang", "_source")
+    return stats.join(renamed, _same_group(stats, renamed), "left").drop(*[f"_{c}" for c in _GROUP])
 
 
 def _factor(estimate: DataFrame) -> DataFrame:
@@ -75,9 +78,9 @@ def _with_distance(stats: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def robust_shape(stats: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate per language and source.
+    """Minimum-covariance-determinant estimate per level, language and source.
 
-    ``stats`` has lang, source and the vector x_0 to x_3.  Starting from medians and median
+    ``stats`` has _tier, lang, source and the vector x_0 to x_3.  Starting from medians and median
     deviations, every concentration step takes the closest three quarters of a group and
     estimates centre and covariance from them, which never raises the determinant.  The result
     is scaled so that half of the group lies within the median chi-squared distance.  Groups
@@ -116,18 +119,36 @@ def robust_shape(stats: DataFrame) -> DataFrame:
     return stored(_attach(estimate, scale), "scaled")
 
 
+def _levels(stats: DataFrame) -> DataFrame:
+    """The level at which each language and source (_lang, _source) is judged, and the levels
+    ``_used`` whose estimates need its documents."""
+    path = work_dir(stats.sparkSession, "quality-groups")
+    stats.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
+        F.count_if(~F.col("base_failed")).alias("n")).write.parquet(path)
+    groups = stats.sparkSession.read.parquet(path)
+    small = F.col("n") < MIN_GROUP
+    langs = groups.groupBy(F.col("_lang").alias("l")).agg(
+        (F.sum("n") >= MIN_GROUP).alias("large"), F.max(small).alias("some_small"))
+    whole = langs.agg(F.coalesce(F.max(~F.col("large")), F.lit(False)).alias("whole"))
+    return groups.join(langs, F.col("_lang").eqNullSafe(F.col("l"))).crossJoin(F.broadcast(whole)).select(
+        "_lang", "_source", F.when(~small, 0).when(F.col("large"), 1).otherwise(2).alias("_tier"),
+        F.array_compact(F.array(F.when(~small, 0), F.when(F.col("large") & F.col("some_small"), 1),
+                                F.when(F.col("whole"), 2))).alias("_used"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Add text statistics, ``text_key``, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or if more than half of its words
     lie in repeated three-word windows.  Documents that pass are compared with the robust shape
-    of their language and source; beyond ``MAX_DISTANCE`` they are not kept.  ``distance`` is
-    null where the base rules failed or the group is too small for an estimate.  Null language
+    of their language and source, of their language if that group is small, or of the whole table
+    if the language is small too; beyond ``MAX_DISTANCE`` they are not kept.  ``distance`` is null
+    where the base rules failed or the whole table is too small for an estimate.  Null language
     or source is a group of its own; null text has no words and fails.  Columns of ``docs`` with
     the added names are replaced; ``text_key``, a hash of id and text, stands for the text.
     """
     path = work_dir(docs.sparkSession, "quality-stats")
-    missing = [F.lit(None).cast("string").alias(c) for c in _GROUP if c not in docs.columns]
+    missing = [F.lit(None).cast("string").alias(c) for c in _GROUP[1:] if c not in docs.columns]
     keyed = docs.select("*", *missing).withColumn("text_key", F.xxhash64("doc_id", "text"))
     stats = with_text_stats(keyed).drop("text", "base_failed", "kept",
                                                              "distance")
@@ -137,9 +158,24 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     stats = docs.sparkSession.read.parquet(path)
     vector = stats.withColumns({f"x_{i}": F.when(~F.col("base_failed"), x)
                                 for i, (x, _) in enumerate(_vector())})
-    shape = robust_shape(vector.where("not base_failed").select(*_GROUP, *[f"x_{i}" for i in _DIMS]))
-    judged = _with_distance(vector, shape.drop("scale"))
-    judged = _attach(judged, shape.select(*_GROUP, "scale"))
+    levels = _levels(stats)
+    vector = vector.join(levels, vector["lang"].eqNullSafe(levels["_lang"])
+                         & vector["source"].eqNullSafe(levels["_source"])).drop("_lang", "_source")
+    xs = [f"x_{i}" for i in _DIMS]
+
+    def grouped(level: str) -> list[Column]:
+        """The group of a document at a level; wider groups have no source or language."""
+        return [F.expr(f"if({level} < 2, lang, null)").alias("lang"),
+                F.expr(f"if({level} < 1, source, null)").alias("source")]
+
+    shape = robust_shape(vector.where("not base_failed")
+                         .select("lang", "source", *xs, F.explode("_used").alias("at"))
+                         .select(F.col("at").alias("_tier"), *grouped("at"), *xs))
+    own = vector.withColumns({"_own_lang": F.col("lang"), "_own_source": F.col("source")}).drop("_used")
+    own = own.select(*[c for c in own.columns if c not in ("lang", "source")], *grouped("_tier"))
+    judged = _with_distance(own, shape.drop("scale"))
+    judged = _attach(judged, shape.select(*_GROUP, "scale")).drop("lang", "source") \
+        .withColumnsRenamed({"_own_lang": "lang", "_own_source": "source"})
     distance = F.col("d2") / F.col("scale")
     return judged.select(
         *stats.columns, distance.alias("distance"),

@@ -150,6 +150,16 @@ def test_quality_statistics_and_outliers(spark):
     assert found[101].n_repeat_words == found[101].n_words == 120
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    symbols = " ".join(w + "$#&" for w in prose(100, 100).split())
+    rows = [(i, prose(i, 100 + i % 7), "en", f"s{i % 20}") for i in range(80)]
+    rows += [(100, symbols, "en", "s1"), (101, symbols, "fr", "s1"), (102, prose(102, 100), None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = judge_quality(docs.selectExpr("*", "1 as level")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {100, 101}
+    assert {(r.doc_id, r.lang, r.source) for r in found} == {(i, a, b) for i, _, a, b in rows}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(4)
     rows = [(i, prose(i, rng.randrange(1, 90)), rng.choice(["a", "b", "c", None])) for i in range(400)]
