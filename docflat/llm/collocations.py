@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from docflat.llm.small_sides import small_side
 from docflat.session import read_table, work_dir
 
 MIN_COUNT = 30
@@ -186,7 +187,9 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
         allowMissingColumns=True)]
     parts = ["lang", "word"]
     for size in range(2, max_words + 1):
-        ids = symbols.join(known.select("id", *parts), parts).select("chunk", "symbol", "id")
+        # Most symbols of the chunks are rare, so that they had better not be shuffled once more.
+        frequent = small_side(known.select("id", *parts), 48)
+        ids = symbols.join(frequent, parts).select("chunk", "symbol", "id")
         _pair_up(chunks, ids, f"{folder}/chunks-{size}")
         parts = ["first", "second"]
         chunks = spark.read.parquet(f"{folder}/chunks-{size}").where("symbols is not null")
