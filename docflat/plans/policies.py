@@ -231,9 +231,9 @@ def cancellations_by_reason(df: DataFrame) -> DataFrame:
                  F.count_distinct("policyNumber").alias("policies")))
 
 
-def all_answers(df: DataFrame) -> DataFrame:
+def all_answers(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Every non-NULL answer at policy, account and party level with its level and owner."""
-    return answers_all_levels(df, KEYS)
+    return answers_all_levels(df, keys)
 
 
 def question_answer_frequency(df: DataFrame) -> DataFrame:
@@ -281,11 +281,15 @@ def agency_cancellation_rates(df: DataFrame) -> DataFrame:
             .withColumn("cancellation_rate", F.col("cancellations") / F.col("transactions")))
 
 
+def normalized_state() -> Column:
+    """The risk state trimmed and upper-cased; blank counts as NULL."""
+    return F.nullif(to_upper(F.regexp_replace("primaryRiskState", r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
 def state_normalized_report(df: DataFrame) -> DataFrame:
-    """Current terms and their premium per trimmed, upper-cased risk state; blank counts as NULL."""
-    code = to_upper(F.regexp_replace("primaryRiskState", r"(?U)^\s+|\s+$", ""))
+    """Current terms and their premium per risk state, whatever way its code is written."""
     return (current_rows(df, ["primaryRiskState", "fullTermAmount"])
-            .groupBy(F.nullif(code, F.lit("")).alias("state"))
+            .groupBy(normalized_state().alias("state"))
             .agg(F.count(F.lit(1)).alias("terms"), F.sum("fullTermAmount").alias("total_premium")))
 
 

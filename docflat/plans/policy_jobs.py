@@ -23,11 +23,13 @@ from docflat.plans import current_state as cs
 from docflat.plans import feed as fd
 from docflat.plans import parties as pt
 from docflat.plans import policies as P
+from docflat.plans import premium as pr
+from docflat.plans import term_history as th
 from docflat.plans import xml_policies as X
 from docflat.schemas import DATE_FIELDS, HEADER_FIELDS, POLICY_DOCUMENT, STORED_POLICY
 from docflat.session import read_table, work_dir
 from docflat.sources.files import write_json_lines
-from docflat.sources.json_docs import read_json_typed
+from docflat.sources.json_docs import read_json_texts, read_json_typed
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,6 +92,20 @@ def extract_json_files(spark: SparkSession, path: str, out_dir: str, names: Sequ
     return write_flat_tables(read_json_typed(spark, path, POLICY_DOCUMENT, multiline), out_dir, names, zone)
 
 
+def load_json_texts(spark: SparkSession, path: str, out_dir: str, separator: str | None = None,
+                    zone: str = "UTC") -> DataFrame:
+    """Write the flat policy tables of JSON files to ``out_dir``, setting aside what cannot be loaded.
+
+    Each file holds one document, or several that end with ``separator``.  Texts that hold no document with
+    both link keys go unchanged to table Quarantine, with the reason.  Returns the rows written to each table.
+    """
+    good, rejected = fd.split_documents(read_json_texts(spark, path, separator), f"{out_dir}/_documents")
+    counts = write_flat_tables(good, out_dir, zone=zone)
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/Quarantine")
+    return counts.unionByName(spark.read.parquet(f"{out_dir}/Quarantine").agg(
+        F.lit("Quarantine").alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+
+
 def write_flat_tables(docs: DataFrame, root: str, names: Sequence[str] | None = None,
                       zone: str = "UTC") -> DataFrame:
     """Write the named flat tables of ``docs`` to folders of ``root``; returns their row counts."""
@@ -127,6 +143,20 @@ def policy_renewal_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.renewal_gaps(_docs(spark, base_dir))
 
 
+def policy_answer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Underwriting answers that changed between consecutive transactions of a term."""
+    return th.answer_changes(_docs(spark, base_dir))
+
+
+def feed_term_at_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The policy term that was running when each valid feed document arrived, as known then."""
+    path = work_dir(spark, "feed_arrivals")
+    fd.valid_documents(read_table(spark, base_dir, "policy_feed")) \
+        .select("feed_id", "received_at", "policyNumber").write.parquet(path)
+    return th.running_terms(spark.read.parquet(path), _docs(spark, base_dir),
+                            ["transactionInfoGUID", "agencyCode", "fullTermAmount", "cancellationReason"])
+
+
 def policy_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions delivered more than once and whether the deliveries are identical."""
     return P.redeliveries(_docs(spark, base_dir))
@@ -179,6 +209,16 @@ def policy_state_normalized_report(spark: SparkSession, base_dir: str) -> DataFr
     return P.state_normalized_report(_docs(spark, base_dir))
 
 
+def earned_premium_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Premium earned per writing company and calendar month."""
+    return pr.earned_premium_monthly(_docs(spark, base_dir))
+
+
+def premium_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms and premium per company, state and agency, with subtotals and a grand total."""
+    return pr.premium_subtotals(_docs(spark, base_dir))
+
+
 def approx_distinct_policies_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct policies per agency, counted exactly (well within the 5% allowed for an estimate)."""
     return P.approx_distinct_policies_by_agency(_docs(spark, base_dir))
@@ -223,6 +263,16 @@ def insured_person_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return pt.insured_person_match(_docs(spark, base_dir), read_table(spark, base_dir, "people_docs"))
 
 
+def insured_person_fuzzy_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named insureds matched to person documents although their names are spelled slightly differently."""
+    return pt.insured_person_fuzzy_match(_docs(spark, base_dir), read_table(spark, base_dir, "people_docs"))
+
+
+def party_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per person named on any policy, with their latest known details."""
+    return pt.party_master(_docs(spark, base_dir))
+
+
 def insured_policy_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Policies clustered through parties sharing an encrypted tax-number token."""
     return pt.insured_policy_clusters(_docs(spark, base_dir))
@@ -281,6 +331,11 @@ def policy_feed_parse(spark: SparkSession, base_dir: str, out_dir: str | None =
     return read_clean(spark, rows.drop("reason").schema, path).select(*fd.PARSED_COLUMNS)
 
 
+def policy_feed_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed documents with dates, amounts and account lists repaired that arrive in another form."""
+    return fd.repair_feed(read_table(spark, base_dir, "policy_feed"))
+
+
 def policy_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected feed bodies with the first reason each fails."""
     return fd.quarantine_feed(read_table(spark, base_dir, "policy_feed"))

@@ -26,6 +26,16 @@ def read_json_inferred(spark: SparkSession, path: str, multiline: bool = True, *
     return spark.read.options(multiLine=multiline, **options).json(path)
 
 
+def read_json_texts(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """The JSON texts of a file or folder, unparsed, in column ``body``.
+
+    Without ``separator`` every file is one text.  Otherwise texts end with it, and large files are split
+    among tasks: a line feed suits texts of one line, the record separator ``\\x1e`` any text.
+    """
+    how = {"wholetext": True} if separator is None else {"lineSep": separator}
+    return spark.read.text(path, **how).select(F.col("value").alias("body"))
+
+
 def infer_json_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
     """The nested schema inferred from every JSON text in column ``body``, without a declared one.
 
@@ -41,7 +51,8 @@ def infer_json_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def _json_type(v: Column, path: str) -> Column:
+def json_type(v: Column, path: str) -> Column:
+    """The JSON type at ``path`` of a variant, as Spark names it; ABSENT if there is nothing."""
     return F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")), F.lit("ABSENT"))
 
 
@@ -70,8 +81,8 @@ def json_body_reason(body: Column | str, key_string: str, key_integer: str,
     return first_failure(
         (b.isNull() | b.rlike(r"(?U)^\s*$"), "empty"),
         (v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), "unparseable"),
-        (_json_type(v, f"$.{key_string}") != "STRING", f"missing_{_snake(key_string)}"),
-        (_json_type(v, f"$.{key_integer}") != "BIGINT", f"missing_{_snake(key_integer)}"),
+        (json_type(v, f"$.{key_string}") != "STRING", f"missing_{_snake(key_string)}"),
+        (json_type(v, f"$.{key_integer}") != "BIGINT", f"missing_{_snake(key_integer)}"),
     )
 
 
@@ -102,6 +113,21 @@ def parse_json_body(body: Column | str, schema: T.StructType, parsed: Column | N
     if parsed is None:
         return doc
     return F.struct(*[
-        (F.when(_json_type(parsed, f"$.{f.name}").rlike(_JSON_TYPES[kind]), doc[f.name])
+        (F.when(json_type(parsed, f"$.{f.name}").rlike(_JSON_TYPES[kind]), doc[f.name])
          if (kind := f.dataType.simpleString()) in _JSON_TYPES else doc[f.name]).alias(f.name)
         for f in schema.fields])
+
+
+def typed_value(value: Column, dtype: T.DataType) -> Column:
+    """A variant read under a declared type, where whatever has another JSON type is NULL at every level."""
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, T.StructType):
+        return F.when(kind.startswith("OBJECT"), F.struct(*[
+            typed_value(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name)
+            for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType):
+        return F.when(kind.startswith("ARRAY"), F.transform(
+            F.try_variant_get(value, "$", "array<variant>"), lambda element: typed_value(element, dtype.elementType)))
+    name = dtype.simpleString()
+    fits = {"bigint": "^BIGINT$", **_JSON_TYPES}[name]
+    return F.when(kind.rlike(fits), F.try_variant_get(value, "$", name))

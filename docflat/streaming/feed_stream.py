@@ -25,7 +25,7 @@ def _table_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.parquet(path).schema
 
 
-def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, checkpoint: str,
+def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, checkpoint: str, *,
                             max_files_per_trigger: int | None = None) -> None:
     """Ingest the first delivery (smallest ``feed_id``) of every transaction of the valid bodies.
 
@@ -73,7 +73,7 @@ def hour_start(ts: str) -> F.Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS)))
 
 
-def stream_hourly(spark: SparkSession, feed_path: str, target: str, checkpoint: str,
+def stream_hourly(spark: SparkSession, feed_path: str, target: str, checkpoint: str, *,
                   max_files_per_trigger: int | None = None) -> None:
     """Hourly received / loaded / rejected counts and distinct policies, as a stream.
 
@@ -106,7 +106,7 @@ DAILY_COUNTS = T.StructType([
 ])
 
 
-def stream_late_arrivals(spark: SparkSession, docs_path: str, target: str, checkpoint: str,
+def stream_late_arrivals(spark: SparkSession, docs_path: str, target: str, checkpoint: str, *,
                          late_days: int = 30, max_files_per_trigger: int | None = None) -> None:
     """Per arrival day: documents and those received more than ``late_days`` after their effective date."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +134,7 @@ XML_LOADED = T.StructType([
 _REJECTED = [T.StructField("reason", T.StringType()), T.StructField("body", T.StringType())]
 
 
-def stream_xml(spark: SparkSession, xml_path: str, target: str, checkpoint: str,
+def stream_xml(spark: SparkSession, xml_path: str, target: str, checkpoint: str, *,
                max_files_per_trigger: int | None = None) -> None:
     """Load summaries of XML documents as they arrive; malformed ones keep a reason and their text.
 

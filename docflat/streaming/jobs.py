@@ -25,7 +25,7 @@ def policy_feed_dedup_ingest(spark: SparkSession, base_dir: str, out_dir: str |
     """First delivery of every transaction in the valid feed, ingested as a restartable stream."""
     root = out_dir or work_dir(spark, "policy_feed_dedup_ingest")
     fs.ingest_first_deliveries(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint",
-                               max_files_per_trigger)
+                               max_files_per_trigger=max_files_per_trigger)
     return fs.read_first_deliveries(spark, f"{root}/target")
 
 
@@ -34,7 +34,7 @@ def policy_feed_stream_hourly(spark: SparkSession, base_dir: str, out_dir: str |
     """Hourly received, loaded and rejected feed documents and distinct policies, as a stream."""
     root = out_dir or work_dir(spark, "policy_feed_stream_hourly")
     fs.stream_hourly(spark, _path(base_dir, "policy_feed"), f"{root}/target", f"{root}/checkpoint",
-                     max_files_per_trigger)
+                     max_files_per_trigger=max_files_per_trigger)
     return fs.read_hourly(spark, f"{root}/target")
 
 
@@ -43,7 +43,7 @@ def late_arrival_daily(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Per arrival day, documents and late documents, as a stream."""
     root = out_dir or work_dir(spark, "late_arrival_daily")
     fs.stream_late_arrivals(spark, _path(base_dir, "policy_docs"), f"{root}/target", f"{root}/checkpoint",
-                            max_files_per_trigger)
+                            max_files_per_trigger=max_files_per_trigger)
     return fs.read_late_arrivals(spark, f"{root}/target")
 
 
@@ -52,7 +52,7 @@ def policy_xml_stream_load(spark: SparkSession, base_dir: str, out_dir: str | No
     """XML documents loaded as a restartable stream with a quarantine for malformed bodies."""
     root = out_dir or work_dir(spark, "policy_xml_stream_load")
     fs.stream_xml(spark, _path(base_dir, "policy_xml"), f"{root}/target", f"{root}/checkpoint",
-                  max_files_per_trigger)
+                  max_files_per_trigger=max_files_per_trigger)
     return fs.read_xml_loaded(spark, f"{root}/target")
 
 
@@ -79,3 +79,19 @@ def policy_extract_incremental(spark: SparkSession, base_dir: str, out_dir: str
     if mark := last_arrival(docs):
         inc.extract_increment(spark, docs, root, mark)
     return inc.extracted_counts(spark, root)
+
+
+def policy_term_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole history of every policy term as periods without a change."""
+    root = out_dir or work_dir(spark, "policy_term_history")
+    inc.add_to_history(spark, read_table(spark, base_dir, "policy_docs"), root)
+    return inc.read_history(spark, root)
+
+
+def agency_policies_by_year(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct policies per agency and year of arrival, from stored daily summaries."""
+    root = out_dir or work_dir(spark, "agency_policies_by_year")
+    docs = read_table(spark, base_dir, "policy_docs")
+    if mark := last_arrival(docs):
+        inc.add_agency_days(spark, docs, root, mark)
+    return inc.distinct_policies(spark, root, F.year("day").alias("year"))
