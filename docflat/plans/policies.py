@@ -199,6 +199,21 @@ def redeliveries(df: DataFrame) -> DataFrame:
             .where(F.col("deliveries") > 1))
 
 
+def reconcile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of every policy number in each source, and all its company codes.
+
+    Each source has policyNumber and companyCode; blank numbers are skipped.  Columns: policyNumber, one count
+    per source (0 where it lacks the policy), and companies, ascending, without NULL and empty codes.
+    """
+    rows = None
+    for name, source in sources.items():
+        part = source.where(F.col("policyNumber").rlike(r"(?U)\S")).withColumn("_source", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part)
+    counts = [F.count_if(F.col("_source") == name).alias(name) for name in sources]
+    return rows.groupBy("policyNumber").agg(
+        *counts, F.sort_array(F.collect_set(F.nullif("companyCode", F.lit("")))).alias("companies"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reports.
 

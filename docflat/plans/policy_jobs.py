@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from docflat.functions.json import struct_to_json
 from docflat.operators.nested import unnest_two_levels
+from docflat.operators.profile import profile_fields
 from docflat.operators.quality import read_clean, read_quarantine, write_checked
 from docflat.operators.relational import value_counts
 from docflat.plans import current_state as cs
@@ -128,6 +129,20 @@ def policy_key_quarantine(spark: SparkSession, base_dir: str, out_dir: str | Non
     return read_quarantine(spark, docs.schema, path).select("transactionInfoGUID", "received_at", "reason")
 
 
+def policy_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often every field of the policy documents is filled, its longest text and its distinct values."""
+    return profile_fields(_docs(spark, base_dir))
+
+
+def policy_source_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per policy number, its rows in the documents, the JSON feed and the XML files, and its companies."""
+    return P.reconcile_sources({
+        "docs": _docs(spark, base_dir).select("policyNumber", "companyCode"),
+        "feed": fd.valid_documents(read_table(spark, base_dir, "policy_feed")).select("policyNumber", "companyCode"),
+        "xml": X.loaded(_xml(spark, base_dir)).select(F.col("id").alias("policyNumber"),
+                                                      F.col("company").alias("companyCode"))})
+
+
 def policy_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link keys shared by several distinct transactions."""
     return P.key_collisions(_docs(spark, base_dir))

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from docflat.functions.json import struct_to_json
 
 _CORRUPT = "_corrupt_record"
-#: White space, comments and processing instructions, which may stand around the root element.
-_AROUND = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
+#: Comments, processing instructions and the document type, whose text isn't markup; of a CDATA section the
+#: start is kept, as it may not stand outside the root element.
+_NOT_MARKUP = (r"(?s)<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*+(?:\[.*?\])?[^>]*>|(<!)\[CDATA\[.*?\]\]>")
 _OPTIONS = {"attributePrefix": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
@@ -29,6 +30,22 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType
     return reader.xml(path)
 
 
+def has_single_root(text: Column, root: str) -> Column:
+    """Whether element ``root`` spans the whole text, apart from what may stand around a root element.
+
+    Spark's parser stops at the end of the first element and ignores what follows.  So the tags of that name
+    are followed by their depth, which must return to zero at the last one and at the end of the text.
+    """
+    markup = F.regexp_replace(F.regexp_replace(text, _NOT_MARKUP, "$1"), r"^\uFEFF|\s+\z", "")
+    tags = F.regexp_extract_all(markup, F.lit(rf"</?{root}(?=[\s/>])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>"), F.lit(0))
+    ends = F.aggregate(tags, F.lit(0), lambda depth, tag: (
+        F.when(depth < 0, -2)  # the root element has ended before
+        .when(tag.startswith("</"), F.when(depth == 1, -1).otherwise(depth - 1))
+        .when(tag.endswith("/>"), F.when(depth == 0, -1).otherwise(depth))
+        .otherwise(depth + 1)))
+    return markup.rlike(rf"^\s*<{root}[\s/>]") & (ends == -1) & markup.endswith(F.try_element_at(tags, F.lit(-1)))
+
+
 def parse_xml_bodies(df: DataFrame, schema: T.StructType, body: str = "body",
                      keep: tuple[str, ...] = (), root: str = "policy") -> DataFrame:
     """Parse each XML text of ``body`` under ``schema``; its root element must be ``root``.
@@ -40,11 +57,8 @@ def parse_xml_bodies(df: DataFrame, schema: T.StructType, body: str = "body",
     # The parse is the single output of a generator, so filters on its fields stay above it and
     # each body is parsed once, not once more inside a pushed-down filter.
     text = F.col(body)
-    one_root = text.rlike(rf"^\uFEFF?{_AROUND}<{root}[\s>/]") & (
-        (text.rlike(rf"</{root}\s*>{_AROUND}\z") & (F.regexp_count(text, F.lit(rf"</{root}\s*>")) == 1))
-        | text.rlike(rf"^\uFEFF?{_AROUND}<{root}[^<>]*/>{_AROUND}\z"))
     parsed = df.select(*keep, F.explode(F.array(F.when(
-        one_root, F.from_xml(text, full, _OPTIONS)))).alias("_x"))
+        has_single_root(text, root), F.from_xml(text, full, _OPTIONS)))).alias("_x"))
     cols: list[Column] = []
     for f in schema.fields:
         c = F.col("_x")[f.name]

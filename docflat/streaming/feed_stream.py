@@ -34,19 +34,19 @@ def ingest_first_deliveries(spark: SparkSession, feed_path: str, target: str, ch
     ``target/batch=<id>`` only by that micro-batch, so in ``feed_id`` order each is written
     once; if an earlier delivery arrives later, it is written too and
     :func:`read_first_deliveries` lets it take the other's place.  Bodies without a transaction
-    id are all kept and need no state.  The result does not depend on arrival order, batch
+    id are all kept.  The result does not depend on arrival order, batch
     sizes or restarts.
     """
     stream = stream_parquet(spark, feed_path, _table_schema(spark, feed_path), max_files_per_trigger)
     valid = fd.valid_documents(stream).select(*DEDUP_SCHEMA.fieldNames())
-    guid = F.col("transactionInfoGUID")
-    firsts = (valid.where(guid.isNotNull()).withColumn("_batch_time", F.current_timestamp())
-              .groupBy(guid.alias("_guid"))
+    # A body without a transaction id is a group of its own, so that every body is parsed once.
+    guid, own = F.col("transactionInfoGUID"), F.when(F.col("transactionInfoGUID").isNull(), F.col("feed_id"))
+    firsts = (valid.withColumn("_batch_time", F.current_timestamp())
+              .groupBy(guid.alias("_guid"), own.alias("_own"))
               .agg(F.min(F.struct(*valid.columns, "_batch_time")).alias("_first"),
                    F.max("_batch_time").alias("_last_time"))
               .where("_first._batch_time = _last_time")
-              .select("_first.*").drop("_batch_time")
-              .unionByName(valid.where(guid.isNull())))
+              .select("_first.*").drop("_batch_time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)

@@ -83,3 +83,23 @@ def test_xml_to_json_keeps_nulls_and_text_leaves(spark):
     assert first["coverage"][0]["deductible"] is None and first["coverage"][0]["limitAmount"] == ""
     assert json.loads(out[1]) == {"id": "2", "company": None, "insured": None, "coverage": None, "risks": None}
     assert out[2] is None
+
+
+# Invented bodies whose root element is hard to tell from its text, with the id that should load.
+ROOTS = [
+    ('<policy id="1"><!-- </policy> --><insured><surname>A</surname></insured></policy>', "1"),
+    ('<policy id="2"><insured><surname><![CDATA[</policy>]]></surname></insured></policy>', "2"),
+    ('<policy id="3"><policy id="x"><policy/><a/></policy><insured/></policy>\n', "3"),
+    ('\ufeff<?xml version="1.0"?><!DOCTYPE policy [<!ENTITY a "b">]><policy id="4" company="a>b"/><!-- <policy> -->', "4"),
+    ('<policy id="5"></policy><policy id="6"></policy>', None), ('<policy id="7"/><other/>', None),
+    ('<policy id="8"></policy>text', None), ('<policy id="9"></policy><![CDATA[x]]>', None), ("<policyholder/>", None),
+    ('<policy id="10"></policy></policy>', None), ('<other><policy id="11"/></other>', None), ("", None), ("text", None),
+]
+
+
+def test_root_element_is_told_by_structure(spark):
+    xml = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(ROOTS)], "xml_id long, body string")
+    found = {r.xml_id: r.id if r.well_formed else None for r in X.load_xml_documents(xml).collect()}
+    assert found == {i: wanted for i, (_, wanted) in enumerate(ROOTS)}
+    assert {r.xml_id for r in X.documents_as_json(xml).where("json is null").collect()} == {
+        i for i, (_, wanted) in enumerate(ROOTS) if wanted is None}

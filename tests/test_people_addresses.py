@@ -3,6 +3,8 @@ import json
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from docflat.operators.relational import value_counts
 from docflat.plans import addresses as A
 from docflat.plans import people as PE
@@ -79,6 +81,15 @@ def test_people_append_twice_doubles_rows(spark, scratch):
     assert back.where("middle_name IS NULL").count() == 4
 
 
+def test_people_are_read_back_in_ranges_of_birthdates(spark, data_root):
+    base, url = os.path.join(data_root, "sf0.01"), f"jdbc:derby:memory:people_{uuid.uuid4().hex};create=true"
+    back = PE.people_append_db(spark, base, url, "PEOPLE", DERBY, num_partitions=5, pushDownPredicate="false")
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    stored = PE.people_normalize(spark, base)
+    assert len(sizes) == 5 and back.count() == stored.count()
+    assert back.exceptAll(stored).count() == 0 and back.where("birthdate is null").count() > 0
+
+
 def test_word_count_fixture(spark):
     df = spark.createDataFrame([("a|b|c|b|a|a",)], "word string")
     got = {r.word: r["count"] for r in value_counts(df, "word", "|").collect()}

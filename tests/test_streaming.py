@@ -64,11 +64,11 @@ def test_dedup_ingest_survives_restarts_and_batch_sizes(spark, scratch):
         root = os.path.join(scratch, f"run-{files_per_trigger}")
         src = os.path.join(root, "incoming")
         _write_files(src, rows[:60], 0, file_size, shuffle)
-        fs.ingest_first_deliveries(spark, src, f"{root}/target", f"{root}/ck", files_per_trigger)
+        fs.ingest_first_deliveries(spark, src, f"{root}/target", f"{root}/ck", max_files_per_trigger=files_per_trigger)
         # Stop, more files arrive, restart twice.
         _write_files(src, rows[60:], 100, file_size, shuffle)
-        fs.ingest_first_deliveries(spark, src, f"{root}/target", f"{root}/ck", files_per_trigger)
-        fs.ingest_first_deliveries(spark, src, f"{root}/target", f"{root}/ck", files_per_trigger)
+        fs.ingest_first_deliveries(spark, src, f"{root}/target", f"{root}/ck", max_files_per_trigger=files_per_trigger)
+        fs.ingest_first_deliveries(spark, src, f"{root}/target", f"{root}/ck", max_files_per_trigger=files_per_trigger)
         got = sorted(r.feed_id for r in fs.read_first_deliveries(spark, f"{root}/target").collect())
         results.append(got)
     for got in results:
@@ -80,7 +80,7 @@ def test_dedup_ingest_writes_each_transaction_once_in_feed_order(spark, scratch)
     body = json.dumps({"policyNumber": "P", "termEffectiveDate": 1700000000000, "transactionInfoGUID": "G"})
     rows = [{"feed_id": i, "batch_name": "b", "received_at": T0, "body": body} for i in (5, 6, 7, 2, 9)]
     _write_files(src, rows, 0, 1)
-    fs.ingest_first_deliveries(spark, src, f"{scratch}/target", f"{scratch}/ck", 1)
+    fs.ingest_first_deliveries(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=1)
     # The earlier delivery that arrived late is written too, and takes the place of the first.
     assert sorted(r.feed_id for r in spark.read.parquet(f"{scratch}/target").collect()) == [2, 5]
     assert [r.feed_id for r in fs.read_first_deliveries(spark, f"{scratch}/target").collect()] == [2]
@@ -99,9 +99,9 @@ def test_hourly_stream_equals_batch_counts(spark, scratch):
     rows = _feed_rows()
     src = os.path.join(scratch, "incoming")
     _write_files(src, rows[:50], 0, 7)
-    fs.stream_hourly(spark, src, f"{scratch}/target", f"{scratch}/ck", 2)
+    fs.stream_hourly(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=2)
     _write_files(src, rows[50:], 100, 7)
-    fs.stream_hourly(spark, src, f"{scratch}/target", f"{scratch}/ck", 2)
+    fs.stream_hourly(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=2)
     got = sorted(tuple(r) for r in fs.read_hourly(spark, f"{scratch}/target").collect())
     feed = spark.createDataFrame(rows, "feed_id long, batch_name string, received_at timestamp, body string")
     docs = fd.feed_documents(feed).withColumn("window_start", fs.hour_start("received_at"))
@@ -151,8 +151,8 @@ def test_xml_stream_puts_every_document_in_one_place(spark, sf001, scratch):
     xml = spark.read.parquet(f"{sf001}/policy_xml.parquet")
     src = os.path.join(scratch, "xml")
     xml.repartition(5, "xml_id").write.parquet(src)
-    fs.stream_xml(spark, src, f"{scratch}/target", f"{scratch}/ck", 2)
-    fs.stream_xml(spark, src, f"{scratch}/target", f"{scratch}/ck", 2)
+    fs.stream_xml(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=2)
+    fs.stream_xml(spark, src, f"{scratch}/target", f"{scratch}/ck", max_files_per_trigger=2)
     loaded = [r.xml_id for r in fs.read_xml_loaded(spark, f"{scratch}/target").collect()]
     bad = [r.xml_id for r in fs.read_xml_quarantine(spark, f"{scratch}/target").collect()]
     assert len(set(loaded)) == len(loaded) and set(loaded).isdisjoint(bad)
