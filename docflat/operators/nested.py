@@ -81,7 +81,8 @@ def unnest_two_levels_lossless(df: DataFrame, outer: str, inner: str, keys: Sequ
     """Unnest ``outer[].inner[]`` keeping every outer element and every outer field.
 
     One row per inner element, or one row with NULL inner fields when ``inner`` is NULL or
-    empty; ``flag`` tells which.  A NULL or empty ``outer`` gives nothing.
+    empty; ``flag`` tells which.  A NULL or empty ``outer`` gives nothing.  An inner field whose name is
+    taken by a key or an outer field is called ``<inner>_<name>``.
     """
     outer_t = _struct_type(df, outer)
     inner_t = outer_t[inner].dataType.elementType
@@ -94,7 +95,7 @@ def unnest_two_levels_lossless(df: DataFrame, outer: str, inner: str, keys: Sequ
     return exploded.select(
         *keys,
         *(e[f].alias(f) for f in outer_fields),
-        *(a[f].alias(f) for f in inner_t.fieldNames() if f not in outer_fields),
+        *(a[f].alias(f"{inner}_{f}" if f in (*keys, *outer_fields) else f) for f in inner_t.fieldNames()),
         F.col("_pos").isNotNull().alias(flag),
     )
 

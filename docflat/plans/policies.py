@@ -308,18 +308,15 @@ def state_normalized_report(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("terms"), F.sum("fullTermAmount").alias("total_premium")))
 
 
-def approx_distinct_policies_by_agency(df: DataFrame) -> DataFrame:
-    """Distinct policies per agency, well within a 5% relative error (the count is exact).
-
-    A HyperLogLog++ sketch tight enough for 5% per group (1% standard error) weighs about 12 KB,
-    and partial aggregation ships one sketch per task and agency: with hundreds of agencies
-    present in every task that outweighs shuffling the distinct (agency, policy) pairs, which
-    Spark's distinct-count plan deduplicates on the map side first.  The pair-level shuffle also
-    splits the hot agency across tasks by policy number.
+def approx_distinct_policies_by_agency(df: DataFrame, sketch_size: int = 14) -> DataFrame:
+    """Estimated distinct policies per agency, from sketches of ``2 ** sketch_size`` registers.
+
+    Tasks exchange one sketch per agency, which stays small for an agency with few policies, instead of all
+    distinct pairs.  The standard error is below 1 %.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("policyNumber", sketch_size))
     return (df.where(F.col("agencyCode").isNotNull() & F.col("policyNumber").isNotNull())
-            .groupBy("agencyCode")
-            .agg(F.count_distinct("policyNumber").cast("double").alias("approx_policies")))
+            .groupBy("agencyCode").agg(estimate.cast("double").alias("approx_policies")))
 
 
 def approx_premium_quantiles_by_state(df: DataFrame, accuracy: int = 10000) -> DataFrame:
