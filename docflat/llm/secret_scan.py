@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflat.llm.arrow_columns import add_arrow_columns
+from docflat.llm.assignments import assigned_literals
 from docflat.session import read_table
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -24,14 +25,6 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A type between a name and its value, as in ``name: &'static str = "..."``.
-_TYPE = (r"[?!]?:[ \t]*+&?(?:'\w++[ \t]++)?(?:mut[ \t]++)?[A-Za-z_][\w.:]*+(?:[\[<][^=\n\"']{0,99}[\]>])?"
-         r"(?:[ \t]*+\|[ \t]*+[\w.]++)*+\??(?:[ \t]++=(?![=>])|=(?=[ \t]*+[\"']))")
-#: name, maybe as a quoted subscript, then a type and = or one of = : := =>, then a quoted literal
-#: or a bare value.
-_PAIR = re.compile(
-    r"(?<![\w.$-])([A-Za-z_$][\w.$-]*+)(?:[\"'](?:[ \t]*+\])?)?[ \t]*+(?:" + _TYPE + r"|:=|=>|[=:])[ \t]*+"
-    r"(?:\"((?:[^\"\\\n]|\\.)*+)\"|'((?:[^'\\\n]|\\.)*+)'|([^\s\"',;(){}\[\]]++))", re.ASCII)
 #: An XML element that holds nothing but text.
 _ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>\s*+([^<>]*[^<>\s])\s*+</\1\s*+>", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
@@ -41,18 +34,29 @@ NAME_SCORES = {
     "credentials": 3, "apikey": 3, "api key": 3, "private key": 3, "access key": 3,
     "signing key": 3, "encryption key": 3, "token": 2, "auth": 2, "bearer": 2, "pass": 1, "key": 1,
 }
+#: Names that end like this hold something about a secret, or a key of another kind.
+HARMLESS_ENDS = {
+    "url", "uri", "host", "path", "file", "name", "id", "type", "length", "size", "ttl", "expiry", "header",
+    "primary key", "foreign key", "public key", "sort key", "partition key", "cache key", "unique key",
+}
 MIN_SCORE = 4
+#: Words and short numbers, as in ``customer_id_2024``.
+_IDENTIFIER = re.compile(r"(?:[A-Za-z]+|\d{1,4})(?:[_./:-]+(?:[A-Za-z]+|\d{1,4}))*")
 
 
 def name_score(name: str) -> int:
     parts = [p.lower() for p in _NAME_PART.findall(name)]
+    if parts and (parts[-1] in HARMLESS_ENDS or " ".join(parts[-2:]) in HARMLESS_ENDS):
+        return 0
     return max((NAME_SCORES.get(p, 0) for p in [*parts, *map(" ".join, zip(parts, parts[1:]))]),
                default=0)
 
 
 def literal_score(value: str) -> int:
     """0 for what can't be a secret; up to 3 for long, mixed, evenly spread characters."""
-    if len(value) < 6 or re.search(r"\s|^[<$%{]|^(.)\1*$", value):
+    if len(value) < 6 or re.search(r"\s|^[<$%{]|^(.)\1*$", value) or _IDENTIFIER.fullmatch(value):
+        return 0
+    if "://" in value and not re.search(r"://[^/@]*:[^/@]+@", value):
         return 0
     counts = Counter(value)
     entropy = -sum(c / len(value) * math.log2(c / len(value)) for c in counts.values())
@@ -61,26 +65,18 @@ def literal_score(value: str) -> int:
 
 
 def named_literals(text: str) -> set[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, tuple[int, int]] = {}
-    found = set()
+    """Spans of literals that reach a sensitive name, directly or through other names.
 
-    def judge(name: str, span: tuple[int, int]) -> None:
-        score = name_score(name)
-        if score and (weight := literal_score(text[span[0]:span[1]])) and score + weight >= MIN_SCORE:
-            found.add(span)
-
-    for match in _PAIR.finditer(text):
-        name, group = match[1], match.lastindex
-        value = match[group]
-        if group == 4 and value in constants:
-            span = constants[value]
-        else:
-            span = match.span(group)
-        constants[name] = span
-        judge(name, span)
+    Values without quotes count if they mix letters and digits, as plain words are names of constants.
+    """
+    found = set()
+    for literal, score in assigned_literals(text, name_score):
+        weight = literal_score(literal.text)
+        if weight and score + weight >= MIN_SCORE and (literal.quoted or re.search(r"\d", literal.text)):
+            found.add((literal.start, literal.end))
     for match in _ELEMENT.finditer(text):
-        judge(match[1], match.span(2))
+        if (score := name_score(match[1])) and (weight := literal_score(match[2])) and score + weight >= MIN_SCORE:
+            found.add(match.span(2))
     return found
 
 
