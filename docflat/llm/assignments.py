@@ -30,7 +30,7 @@ _GOES_ON = re.compile(r"\s*+(?:\+|\|\||\?\?)")
 _ASSIGNS = {"=", ":", ":=", "=>"}
 _OPEN, _CLOSE = set("([{"), set(")]}")
 #: Between a literal and another that continues or replaces it.
-_JOINS, _OTHERWISE = {"+", "."}, {"||", "??", "or", "?", ":"}
+_JOINS, _OTHERWISE = {"+", "."}, {"||", "??", "or", "else", "?", ":"}
 #: Calls that look up their first argument; only what follows can be a value.
 _LOOKUP = re.compile(r"(?:get\w*|env\w*|fetch|lookup|setdefault|property)$", re.IGNORECASE)
 
@@ -124,7 +124,7 @@ def _values(text: str, tokens: list[Token], at: int) -> Iterator[tuple[str, int,
         return  # a type or label: the assignment that follows has the value
     else:
         bare = _BARE.match(text, first.start)
-        if first.kind == "name" and (not bare or bare.end() <= first.end or after in _OTHERWISE):
+        if first.kind == "name" and (not bare or bare.end() <= first.end or after in _OTHERWISE | {"if"}):
             yield first.text
             yield first.text, first.start, first.end, False
             at += 1
@@ -135,6 +135,9 @@ def _values(text: str, tokens: list[Token], at: int) -> Iterator[tuple[str, int,
         elif bare:
             yield bare[0], *bare.span(), False
             return
+    if at < len(tokens) and tokens[at].text == "if":
+        while at < len(tokens) and tokens[at].text != "else":
+            at += 1
     if at < len(tokens) and tokens[at].text in _OTHERWISE:
         yield from _values(text, tokens, at + 1)
 

@@ -206,8 +206,22 @@ def test_secrets():
 @pytest.mark.parametrize("form", [
     'db_pwd: str = "{}"', 'const signingKey: string = "{}"', 'let api_secret: &str = "{}"',
     "static DB_PWD: &'static str = \"{}\"", 'db_pwd: Optional[str] = "{}"', 'cfg["db_pwd"] = "{}"',
-    "os.environ['DB_PWD'] = '{}'", "<password>{}</password>", '<db:pwd id="1">\n {} </db:pwd>'])
-def test_secrets_in_typed_subscripted_and_xml_names(form):
+    "os.environ['DB_PWD'] = '{}'", "<password>{}</password>", '<db:pwd id="1">\n {} </db:pwd>',
+    '// old: db_pwd = "{}"', 'db_pwd = f"{}"', "db_pwd = b'{}'", "db_pwd = '''{}'''", 'db_pwd = x if y else "{}"',
+    'client_credential = x\nx = "{}"', 'a = "{}"\nb = a\nc = b\ndb_pwd = c', 'db_pwd = (\n  "{}"\n)',
+    'db_pwd = os.environ.get("DB", "{}")', 'db_pwd = process.env.DB_PWD || "{}"', "DB_PWD={}", "db_pwd: {}",
+    "'pwd' => '{}',", 'connect(user="x", pwd="{}")', 'std::string db_pwd = "{}";'])
+def test_secrets_in_many_forms_of_assignment(form):
     # The credential is made up for the test.
     text = form.format("Zk93hfQ0pLm2")
     assert [text[a:b] for kind, a, b in find_secrets(text) if kind == "named"] == ["Zk93hfQ0pLm2"]
+
+
+def test_joined_secrets_and_harmless_assignments():
+    # Made up for the test, too.
+    text = 'db_pwd = "Zk93hf" + \\\n "Q0pLm2"'
+    assert [text[a:b] for _, a, b in find_secrets(text)] == ['Zk93hf" + \\\n "Q0pLm2']
+    for text in ('primary_key = "customer_id_2024"', 'auth_url = "https://idp.example.com/v2/a1"', "pwd = None",
+                 'db_pwd = os.environ.get("DB")', "db_pwd = settings.db_pwd_2", 'name: string = "abc123defghi"',
+                 'token_type = "bearer12"', "pwd =", "= x", '"""', "pwd = '''x", "pwd = (((", ":" * 1000, "a = b\nb = a"):
+        assert find_secrets(text) == []
