@@ -17,7 +17,13 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-BLOCKED_HOSTS = ("spam-farm.example.org",)
+#: Words of host names that stand for gambling, sold medicine, adult content and link farms.
+BLOCKED_WORDS = (
+    "casino", "casinos", "bet", "bets", "betting", "poker", "slots", "lottery",
+    "pills", "pharma", "viagra", "cialis",
+    "adult", "porn", "sex", "xxx", "escort", "escorts",
+    "spam", "warez", "linkfarm",
+)
 
 
 def url_host(url: Column) -> Column:
@@ -33,6 +39,15 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def hosts_with_words(pages: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+    """All distinct hosts of ``pages`` (column url) with a blocked word in their name, as column host.
+
+    Words are what stands between dots, hyphens and digits, so that ``alphabet.example`` isn't a bet.
+    """
+    found = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, blocked_words)))
+    return pages.select(url_host(F.col("url")).alias("host")).where(found).distinct()
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``listed_host`` and ``verdict`` to every page.
 
@@ -103,10 +118,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
 
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str,
-                      rules: Sequence[tuple[str, str, str]] = RULES,
-                      blocked_hosts: Sequence[str] = BLOCKED_HOSTS) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page's url."""
+                      rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url.
+
+    Where no rule fits, pages of hosts with a blocked word in their name are blocked.
+    """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    return filter_urls(
-        pages, spark.createDataFrame(list(rules), "host string, path string, verdict string"),
-        spark.createDataFrame([(h,) for h in blocked_hosts], "host string")).drop("url")
+    path = work_dir(spark, "blocked-hosts")
+    hosts_with_words(pages).write.parquet(path)
+    return filter_urls(pages, spark.createDataFrame(list(rules), "host string, path string, verdict string"),
+                       spark.read.parquet(path)).drop("url")
