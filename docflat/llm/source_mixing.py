@@ -3,17 +3,18 @@
 Every document gets a rate, and rates are then rounded into whole copies.  Per source, the rates
 stay as close as possible (in relative entropy) to one copy per document while the words taken
 meet the source's target.  The convex dual of that problem has one multiplier per source, which
-Newton's method finds from the source's histogram of document sizes; the rates are then
+distributed Newton steps find from the histograms of document sizes; the rates are then
 exponential in the document's size, up to the largest number of copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docflat.llm.small_sides import small_side
@@ -24,6 +25,8 @@ WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 #: About so many documents are rounded together; the error left is at most half the smallest one.
 ROUNDED_TOGETHER = 20_000
+#: Newton steps at most; about ten are usual.
+MAX_STEPS = 60
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int) -> DataFrame:
@@ -53,29 +56,51 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
                     F.least(stop, F.coalesce("level", F.lit(0.0)) * F.col("weight")).alias("target")))
 
 
-def solve_multiplier(size: np.ndarray, count: np.ndarray, target: float, max_copies: int) -> float:
-    """The multiplier m at which ``sum(count * size * min(max_copies, exp(m * size)))`` is
-    ``target``: Newton's method on the dual, kept between bounds that close in."""
-    total = float(count @ size)
-    if target >= max_copies * total:
-        return np.inf
-    if target <= 0:
-        return -np.inf
-    low, high, m = -np.inf, np.inf, 0.0
-    for _ in range(200):
-        rate = np.exp(np.minimum(m * size, np.log(max_copies)))
-        gap = float(count @ (size * rate)) - target
-        if abs(gap) <= 1e-9 * target:
+def solve_multipliers(histogram: DataFrame, targets: DataFrame, max_copies: int, folder: str) -> DataFrame:
+    """The multiplier m of every source at which its words taken meet its target.
+
+    ``histogram`` has source, size (above 0) and n (documents of that size).  A document's rate is
+    ``min(max_copies, exp(m * size))``.  Newton's method solves the dual for all sources at once: every step
+    is one aggregation of the words taken and of their slope, and the solution stays between bounds that
+    close in.  Steps compare logarithms, in which the words taken are almost linear in m.
+    """
+    def total(part: Column) -> Column:
+        """A sum that doesn't depend on the order of the rows, so that reruns agree."""
+        return F.sum(part.cast("decimal(38, 9)")).cast("double")
+
+    spark, limit = histogram.sparkSession, math.log(max_copies)
+    inf = F.lit(float("inf"))
+    state = (histogram.groupBy("source").agg(F.max("size").cast("double").alias("longest"))
+             .join(targets.select(F.col("source").alias("s"), "target", "source_size"), F.col("source").eqNullSafe(F.col("s")))
+             .select("source", "target", F.lit(0.0).alias("m"), (-inf).alias("low"), inf.alias("high"),
+                     (1 / F.col("longest")).alias("reach"),
+                     F.when(F.col("target") >= max_copies * F.col("source_size"), inf)
+                     .when(F.col("target") <= 0, -inf).alias("solved")))
+    for step in range(MAX_STEPS):
+        state.write.parquet(f"{folder}/step-{step}")
+        state = spark.read.parquet(f"{folder}/step-{step}")
+        if state.where("solved is null").isEmpty():
             break
-        low, high = (low, m) if gap > 0 else (m, high)
-        slope = float(count @ (size * size * rate * (rate < max_copies)))
-        step = m - gap / slope if slope > 0 else np.nan
-        if not low < step < high:
-            bound = 2 * abs(m) + 1 / size.max()
-            step = (max(low, -bound) + min(high, bound)) / 2 if np.isfinite([low, high]).all() \
-                else (bound if gap < 0 else -bound)
-        m = step
-    return m
+        exponent = F.col("m") * F.col("size")
+        words = F.col("n") * F.col("size") * F.exp(F.least(exponent, F.lit(limit)))
+        sums = (histogram.withColumnRenamed("source", "s")
+                .join(state.where("solved is null").select("source", "m"), F.col("s").eqNullSafe(F.col("source")))
+                .groupBy("s").agg(total(words).alias("taken"),
+                                  total(F.when(exponent < limit, words * F.col("size")).otherwise(0.0)).alias("slope")))
+        gap = F.log(F.col("taken") / F.col("target"))
+        low, high = F.when(gap < 0, F.col("m")).otherwise(F.col("low")), F.when(gap > 0, F.col("m")).otherwise(F.col("high"))
+        newton = F.when(F.col("slope") > 0, F.col("m") - gap * F.col("taken") / F.col("slope"))
+        # Without a usable step, halve the bounds, or look twice as far where there is none yet.
+        far = 2 * F.abs("m") + F.col("reach")
+        halved = (F.greatest(F.col("low"), -far) + F.least(F.col("high"), far)) / 2
+        other = F.when(F.col("high") == inf, far).when(F.col("low") == -inf, -far).otherwise(halved)
+        state = (state.join(sums, F.col("source").eqNullSafe(F.col("s")), "left")
+                 .withColumns({"low": low, "high": high, "newton": newton, "gap": gap})
+                 .select("source", "target",
+                         F.when((F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton"))
+                         .otherwise(other).alias("m"), "low", "high", "reach",
+                         F.coalesce("solved", F.when(F.abs("gap") <= 1e-9, F.col("m"))).alias("solved")))
+    return state.select("source", F.coalesce("solved", "m").alias("multiplier"))
 
 
 def _rates(target: np.ndarray, size: np.ndarray, multiplier: np.ndarray,
@@ -120,16 +145,9 @@ def allocate_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     source_targets(sizes, weights, max_copies).write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets")
 
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("size")
-        m = solve_multiplier(group["size"].to_numpy(float), group["n"].to_numpy(float),
-                             float(group["target"].iloc[0]), max_copies)
-        return group.head(1)[["source"]].assign(multiplier=m)
-
-    histogram = (sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")))
-    histogram = histogram.join(targets.select(F.col("source").alias("s"), "target"),
-                               F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    histogram.groupBy("source").applyInPandas(solve, "source string, multiplier double") \
+    histogram = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+    histogram.write.parquet(f"{folder}/histogram")
+    solve_multipliers(spark.read.parquet(f"{folder}/histogram"), targets, max_copies, f"{folder}/newton") \
         .write.parquet(f"{folder}/multipliers")
     multipliers = spark.read.parquet(f"{folder}/multipliers").withColumnRenamed("source", "s")
     plan = targets.join(multipliers, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
