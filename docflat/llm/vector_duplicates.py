@@ -120,7 +120,7 @@ def vector_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     keys = ["label", "k1", "k2"]
     first = stored(rows.where("usable").groupBy(*keys).agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies")), "first")
-    distinct = stored(rows.where("usable").join(first, keys).where("vec_id = first").select(
+    distinct = stored(rows.where("usable").join(first, keys).where("vec_id = first").dropDuplicates(keys).select(
         F.col("vec_id").alias("id"), "label", "dims", "embedding", "copies"), "distinct")
     size = distinct.groupBy("dims").count().orderBy(F.desc("count"), "dims").first()
     if size is None:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -11,11 +12,12 @@ from tokenizers import Tokenizer
 from docflat.llm.id_coder import decode_blocks, encode_blocks
 from docflat.llm.token_files import (
     TOKENIZER,
+    document_token_files,
     joined_crc32,
     read_token_files,
     write_token_files,
 )
-from docflat.llm.url_filter import filter_urls
+from docflat.llm.url_filter import BLOCKED_WORDS, RULES, filter_urls, page_url_verdicts
 from docflat.llm.vector_duplicates import vector_links
 
 
@@ -43,6 +45,41 @@ def test_url_rules(spark):
     assert filter_urls(pages, rules.limit(0), hosts.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def expected_verdict(url):
+    """Brute force: host, path, rule and verdict of one url."""
+    rest = url.split("://", 1)[1] if url and "://" in url else ""
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host):])[0]
+    host = "".join(c.lower() if c.isascii() else c for c in host)
+    fits = [(len(h + p), len(h), h + p, verdict) for h, p, verdict in RULES
+            if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    if fits:
+        return host, path, max(fits)[2], max(fits)[3]
+    return host, path, None, "block" if set(re.split("[^a-z]+", host)) & set(BLOCKED_WORDS) else "allow"
+
+
+def test_every_page_gets_the_verdict_of_its_url(spark, data_root, scratch):
+    # Invented urls: very long ones, ties between rules, odd schemes and hosts that only look blocked.
+    urls = ["http://free-bets.example.org/" + "x" * 100_000, "http://" + "a." * 5000 + "com/", "http://alphabet.org", "http://casino7.org?/",
+            "://bet.org/es/", "http://x.net/es/", "http://net/fr/", "http://NET/fr", "http://a://casino.org/", "", None, "http://", "http://\n/en/"]
+    os.makedirs(f"{scratch}/own")
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/own/pages.parquet")
+    for base in (f"{scratch}/own", os.path.join(data_root, "odd"), os.path.join(data_root, "sf0.1")):
+        url = dict(map(tuple, spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url").collect()))
+        found = page_url_verdicts(spark, base).collect()
+        assert len(found) >= len(url)
+        for r in found:
+            assert (r.host, r.path, r.rule, r.verdict) == expected_verdict(url[r.page_id]), url[r.page_id]
+
+
+def test_repeated_vectors_count_once_each(spark):
+    rows = [(1, [1.0, 0.5], 1), (1, [1.0, 0.5], 1), (2, [1.0, 0.5], 1), (3, [1.0, 0.5], 1), (4, [1.0, 0.51], 1)]
+    schema = "vec_id long, embedding array<float>, label int"
+    found = vector_links(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 4, 1) for i in (1, 1, 2, 3, 4)]
+    assert vector_links(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(20, 8))
@@ -89,6 +126,27 @@ def test_token_files_round_trip(spark, scratch):
         assert found[i] == np.array(ids, "<u4").tobytes()
 
 
+def test_documents_are_described_from_their_files(spark, scratch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    tokenizer.encode_special_tokens = True
+    # Invented texts: null, empty, repeated rows, a null id, special tokens as text and a long one.
+    texts = [(5, "Hello world"), (2, None), (9, ""), (2, "a\n\nb"), (7, "<|endoftext|> é"), (7, "<|endoftext|> é"), (None, "x"),
+             (1, " ".join(f"w{i % 997}" for i in range(60_000)))]
+    expected, start = [], 0
+    for doc, text in sorted(texts, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        expected.append((doc, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+    for name, rows in (("some", texts), ("none", [])):
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/{name}/documents.parquet")
+    found = document_token_files(spark, f"{scratch}/some").orderBy("start").collect()
+    assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in found), key=str) == sorted(expected, key=str)
+    assert [r.doc_id for r in found] == [None, 1, 2, 2, 5, 7, 7, 9]
+    for r in found:
+        assert r.start == start
+        start += r.n_tokens
+    assert document_token_files(spark, f"{scratch}/none").collect() == []
+
+
 def test_joined_checksums():
     a, b = b"first" * 9, b"second" * 1000
     assert joined_crc32(zlib.crc32(a), zlib.crc32(b), len(b)) == zlib.crc32(a + b)
