@@ -14,51 +14,68 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from docflat.llm.arrow_columns import SLICE_ROWS, add_arrow_columns
+from docflat.llm.arrow_columns import add_arrow_columns
 from docflat.llm.id_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from docflat.session import read_table, work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Blocks coded side by side in a task.
-LANES = 128
-#: Encoded words that a Python worker remembers.
+LANES = 384
+#: Documents whose words are looked up together.
+ROWS_AT_ONCE = 2_000
+#: Encoded words that a Python worker remembers; beyond that it keeps those of the last half.
 MAX_CACHED = 400_000
 _FILE_SCHEMA = ("part int, block int, doc_ids array<long>, doc_rows array<long>, "
                 "doc_counts array<int>, n_ids int, crc32 long, digits binary, literals binary")
 
 
 @lru_cache(maxsize=1)
-def _load(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _load(path: str) -> tuple[Tokenizer, dict[str, bytes], dict[str, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("token files hold ids below 65,536")
-    return tokenizer, {"": b""}
+    return tokenizer, {}, {}
 
 
-def token_ids(texts: list[str], path: str) -> list[bytes]:
+def token_ids(texts: pa.Array, path: str) -> list[bytes]:
     """16-bit ids of each text.
 
     The tokenizer's split pattern never crosses a space, so texts are encoded word by word and
     each word only once.
     """
-    tokenizer, known = _load(path)
-    if len(known) > MAX_CACHED:
+    tokenizer, known, older = _load(path)
+    pieces = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    words = pieces.flatten().dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    if len(known) > MAX_CACHED // 2:
+        # Words that are still in use come back from the older half; the others are forgotten.
+        older.clear()
+        older.update(known)
         known.clear()
-        known[""] = b""
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list({word for text in split for word in text if word not in known})
+    known.update((word, older[word]) for word in distinct if word not in known and word in older)
+    new = [word for word in distinct if word not in known]
     for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
         known[word] = np.array(encoded.ids, "<u2").tobytes()
-    return [b"".join([known[word] for word in text]) for text in split]
+    coded = [known[word] for word in distinct]
+    ids = np.frombuffer(b"".join(coded), "<u2")
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 2
+    # Copy the ids of every word to where the word stands.
+    at = words.indices.to_numpy()
+    ends = np.cumsum(sizes[at])
+    shift = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
+    ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, sizes[at])]
+    bounds = np.concatenate([[0], ends])[pieces.offsets.to_numpy()].tolist()
+    return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
@@ -96,10 +113,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), _ARROW_TYPES)], names=_NAMES)
 
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches
-                      for at in range(0, b.num_rows, SLICE_ROWS)):
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc, ids in zip(batch["doc_id"].to_pylist(), token_ids(texts, tokenizer_file)):
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches
+                      for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), token_ids(batch["text"], tokenizer_file)):
                 waiting += ids + end
                 pieces.append((doc, row, len(ids) // 2 + 1))
                 row += 1
