@@ -22,6 +22,7 @@ from docflat.operators.nested import (
     unnest_two_levels,
     unnest_two_levels_lossless,
 )
+from docflat.operators.profile import sketched
 from docflat.operators.relational import pivot_counts, sort_rows, top_k_per_group
 from docflat.schemas import DATE_FIELDS, HEADER_FIELDS
 from docflat.session import work_dir
@@ -314,7 +315,7 @@ def approx_distinct_policies_by_agency(df: DataFrame, sketch_size: int = 14) ->
     Tasks exchange one sketch per agency, which stays small for an agency with few policies, instead of all
     distinct pairs.  The standard error is below 1 %.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("policyNumber", sketch_size))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sketched("policyNumber"), sketch_size))
     return (df.where(F.col("agencyCode").isNotNull() & F.col("policyNumber").isNotNull())
             .groupBy("agencyCode").agg(estimate.cast("double").alias("approx_policies")))
 

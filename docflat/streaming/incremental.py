@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflat.functions.dates import utc_date
+from docflat.operators.profile import sketched
 from docflat.operators.quality import write_checked
 from docflat.plans import feed as fd
 from docflat.plans.policies import EXTRACTORS, extract_tables
@@ -135,7 +136,7 @@ def add_agency_days(spark: SparkSession, documents: DataFrame, root: str, upto:
     def write(new: DataFrame, run: int) -> None:
         (new.where(F.col("agencyCode").isNotNull() & F.col("policyNumber").isNotNull())
          .groupBy("agencyCode", utc_date("received_at").alias("day"))
-         .agg(F.hll_sketch_agg("policyNumber", SKETCH_SIZE).alias("policies"))
+         .agg(F.hll_sketch_agg(sketched("policyNumber"), SKETCH_SIZE).alias("policies"))
          .write.mode("overwrite").parquet(f"{root}/agency_days/run={run}"))
 
     return load_increment(spark, documents, root, upto, write)
