@@ -3,9 +3,10 @@
 A byte is removed if it lies in a 50-byte string that also starts in a document with a smaller id.
 Sorting the suffixes of all positions would move every text about fifty times, so suffixes are
 taken at anchors only: every 50-byte string picks the 24 bytes in it with the smallest hash, and
-equal strings pick the same.  Anchors found in one document only drop out.  The rest are sorted in
-every task, exchanged as front-coded runs and merged by a loser tree; strings that share their
-anchor then stand next to each other.
+equal strings pick the same.  Anchors found in one document only drop out.  The strings around the
+rest are sorted in every task, each different one once, exchanged as front-coded runs and merged by
+a loser tree.  Its common prefixes tell which strings are equal and which only share their anchor.
+The merge returns which document holds a string first; the other holders look that up.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +27,13 @@ from docflat.session import read_table, work_dir
 
 LENGTH = 50
 ANCHOR = 24
-#: Anchors that may be shared are looked up in a bit table of this fixed size.  A wrong hit only
-#: means that a suffix is sorted in vain.
-FILTER_BITS = 1 << 28
-#: Suffixes sorted at once in a task, and wanted per merge.
+#: Anchors that may be shared are looked up in a table of this fixed number of 2-bit slots.  A wrong
+#: hit only means that a string is sorted in vain.
+FILTER_SLOTS = 1 << 27
+#: Different strings sorted at once in a task, and strings wanted per merge.
 RUN_ITEMS, MERGE_ITEMS = 200_000, 200_000
+#: The strings around an anchor that more documents hold are spread over all merges.
+CROWD = 10_000
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,108 +60,161 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return picked[first], h[picked[first]].view(np.int64), first, last
 
 
-def covered(group: list[tuple[bytes, int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Covered byte ranges (text key, start, end) among strings around the same anchor.
+def first_holders(group: list[tuple[bytes, int, int]]) -> Iterator[tuple[bytes, int, int, int]]:
+    """Ranges of strings around one anchor that not all their documents hold first: string, start
+    and end in it, and the first document with every 50 bytes of that range.
 
-    Each is (bytes from the anchor on and then those before it, number of those before it,
-    document, text key, start).
+    The strings differ; each comes with the smallest and the largest id of its documents.
     """
-    if len({g[2] for g in group}) < 2:
+    if len(group) == 1:
+        string, least, most = group[0]
+        if least < most:
+            yield string, 0, len(string), least
         return
-    earliest: dict[tuple[bytes, int], int] = {}
-    for string, before, doc, _, _ in group:
-        if doc < earliest.get((string, before), doc + 1):
-            earliest[string, before] = doc
     holder: dict[bytes, int] = {}
-    inside = {}
-    for (string, before), doc in earliest.items():
-        text = string[len(string) - before:] + string[:len(string) - before]
-        inside[string, before] = [text[i:i + LENGTH] for i in range(len(text) - LENGTH + 1)]
-        for window in inside[string, before]:
-            if doc < holder.get(window, doc + 1):
-                holder[window] = doc
-    for string, before, doc, key, start in group:
-        if earliest[string, before] < doc:
-            yield key, start, start + len(string)
-            continue
-        for i, window in enumerate(inside[string, before]):
-            if holder[window] < doc:
-                yield key, start + i, start + i + LENGTH
+    for string, least, _ in group:
+        for at in range(len(string) - LENGTH + 1):
+            window = string[at:at + LENGTH]
+            if least < holder.get(window, least + 1):
+                holder[window] = least
+    for string, _, most in group:
+        holders = [holder[string[at:at + LENGTH]] for at in range(len(string) - LENGTH + 1)]
+        start = 0
+        for at in range(1, len(holders) + 1):
+            if at == len(holders) or holders[at] != holders[start]:
+                if holders[start] < most:
+                    yield string, start, at - 1 + LENGTH, holders[start]
+                start = at
 
 
 def _passages(docs: DataFrame, folder: str) -> DataFrame:
     """Ranges of ``_data`` to remove, as arrays of starts and ends per ``_key``."""
     spark = docs.sparkSession
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     def hashes(batch: pa.RecordBatch) -> list[list]:
         return [[np.unique(anchors(data)[1]) for data in batch["_data"].to_pylist()]]
 
     listed = add_arrow_columns(docs.select("_key", "_data"), T.StructType().add(
         "hashes", T.ArrayType(T.LongType())), hashes).select(F.explode("hashes").alias("h"))
-    listed.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select(
-        F.expr(f"pmod(h, {FILTER_BITS})").alias("bit")).groupBy(F.expr("bit div 64").alias("word")) \
-        .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"), F.count("*")
-             .alias("n")).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    table = np.zeros(FILTER_BITS // 64, np.int64)
+    # Bit 0 of a slot: several documents hold the anchor; bit 1: a crowd does.
+    shared = stored(listed.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select(
+        "n", F.expr(f"pmod(h, {FILTER_SLOTS})").alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(
+            F.expr(f"bit_or(shiftleft(if(n > {CROWD}, 3L, 1L), cast(slot % 32 * 2 as int)))").alias("bits"),
+            F.sum("n").alias("n")), "shared")
+    table = np.zeros(FILTER_SLOTS // 32, np.int64)
     found = shared.select("word", "bits").toArrow()
     table[found["word"].to_numpy()] = found["bits"].to_numpy()
     known = spark.sparkContext.broadcast(table)
-    merges = (shared.agg(F.sum("n")).first()[0] or 0) * 4 // MERGE_ITEMS + 1
+    merges = (shared.agg(F.sum("n")).first()[0] or 0) // MERGE_ITEMS + 1
+
+    def shared_anchors(data: bytes) -> Iterator[tuple[int, int, int, int, bool]]:
+        """Position, first byte and end of the strings around it, merge, and whether a crowd holds it."""
+        at, h, first, last = anchors(data)
+        slot = h & (FILTER_SLOTS - 1)
+        state = known.value[slot >> 5] >> ((slot & 31) * 2) & 3
+        hit = state > 0
+        return zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(),
+                   (h[hit] % merges).tolist(), (state[hit] == 3).tolist())
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list] = {}
+        waiting: dict[tuple[int, bool], dict[tuple[bytes, int], tuple[int, int]]] = {}
         count = 0
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
-            for doc, key, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "_key", "_data"))):
-                at, h, first, last = anchors(data)
-                bit = h & (FILTER_BITS - 1)
-                hit = known.value[bit >> 6] >> (bit & 63) & 1 == 1
-                for a, lo, hi, part in zip(at[hit].tolist(), first[hit].tolist(), last[hit].tolist(),
-                                           (h[hit] % merges).tolist()):
-                    waiting.setdefault(part, []).append(
-                        (data[a:hi + LENGTH] + data[lo:a], a - lo, doc, key, lo))
-                count += int(hit.sum())
+            for doc, data in zip(batch["doc_id"].to_pylist(), batch["_data"].to_pylist()):
+                for at, lo, end, part, crowded in shared_anchors(data):
+                    string = data[at:end] + data[lo:at]
+                    if crowded:
+                        part = xxhash.xxh3_64_intdigest(string) % merges
+                    strings = waiting.setdefault((part, crowded), {})
+                    least, most = strings.get((string, at - lo), (None, None))
+                    if least is None:
+                        strings[string, at - lo] = doc, doc
+                        count += 1
+                    elif not least <= doc <= most:
+                        strings[string, at - lo] = min(least, doc), max(most, doc)
                 if count >= RUN_ITEMS:
                     yield sorted_runs(waiting)
                     waiting, count = {}, 0
         if count:
             yield sorted_runs(waiting)
 
-    def sorted_runs(waiting: dict[int, list]) -> pa.RecordBatch:
+    def sorted_runs(waiting: dict) -> pa.RecordBatch:
         rows = []
-        for part, items in waiting.items():
-            items.sort()
-            strings, before, doc, key, start = zip(*items)
-            rows.append((part, *front_code(strings), before, doc, key, start))
-        kinds = [pa.int64(), *[pa.binary()] * 3, *[pa.list_(pa.int64())] * 4]
+        for (part, crowded), items in waiting.items():
+            ordered = sorted(items)
+            strings, before = zip(*ordered)
+            rows.append((part, crowded, *front_code(strings), before, *zip(*(items[k] for k in ordered))))
+        kinds = [pa.int64(), pa.bool_(), *[pa.binary()] * 3, pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 2]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=[
-            "part", "shared", "lengths", "rests", "before", "doc", "key", "start"])
+            "part", "crowded", "shared", "lengths", "rests", "before", "least", "most"])
 
     def merge(rows: pa.Table) -> pa.Table:
+        crowded = rows["crowded"][0].as_py()
         coded = zip(*(rows[c].to_pylist() for c in ("shared", "lengths", "rests")))
-        facts = [zip(*lists) for lists in zip(*(
-            rows[c].to_pylist() for c in ("before", "doc", "key", "start")))]
-        group: list[tuple] = []
-        result: list[tuple[int, int, int]] = []
-        for shared_bytes, string, run in merge_runs([front_decode(*c) for c in coded]):
-            if shared_bytes < ANCHOR:
-                result += covered(group)
-                group = []
-            group.append((string, *next(facts[run])))
-        result += covered(group)
-        keys, starts, ends = zip(*result) if result else ((), (), ())
-        return pa.table({"_key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int64()),
-                         "end": pa.array(ends, pa.int64())})
-
-    sorted_ = docs.select("doc_id", "_key", "_data").where("doc_id is not null").mapInArrow(
-        runs, "part long, shared binary, lengths binary, rests binary, before array<long>, "
-              "doc array<long>, key array<long>, start array<long>")
-    sorted_.groupBy("part").applyInArrow(merge, "_key long, start long, end long") \
-        .groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges")).select(
-            "_key", F.col("ranges.start").alias("_starts"), F.col("ranges.end").alias("_ends")) \
-        .write.parquet(f"{folder}/ranges")
-    return spark.read.parquet(f"{folder}/ranges")
+        facts = [zip(*lists) for lists in zip(*(rows[c].to_pylist() for c in ("before", "least", "most")))]
+        result: list[tuple] = []
+        # Per different string since the anchor changed: bytes before the anchor -> first and last document.
+        group: list[tuple[bytes, dict[int, tuple[int, int]]]] = []
+
+        def finish() -> None:
+            strings = [(string[len(string) - before:] + string[:len(string) - before], *docs)
+                       for string, ways in group for before, docs in ways.items()]
+            if crowded:
+                result.extend((xxhash.xxh3_128_digest(s), None, None, least, most, s) for s, least, most in strings)
+            else:
+                result.extend((xxhash.xxh3_128_digest(s), start, end, first, None, None)
+                              for s, start, end, first in first_holders(strings))
+            group.clear()
+
+        for known_bytes, string, run in merge_runs([front_decode(*c) for c in coded]):
+            before, least, most = next(facts[run])
+            if group and known_bytes == len(string) == len(group[-1][0]):
+                ways = group[-1][1]
+                low, high = ways.get(before, (least, most))
+                ways[before] = min(low, least), max(high, most)
+                continue
+            if group and (crowded or known_bytes < ANCHOR):
+                finish()
+            group.append((string, {before: (least, most)}))
+        if group:
+            finish()
+        kinds = [pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.Table.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*result) if result else [()] * 6, kinds)],
+            names=["digest", "from", "to", "first", "last", "string"])
+
+    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+            rows = [(xxhash.xxh3_128_digest(data[lo:end]), doc, key, lo) for doc, key, data in zip(
+                *(batch[c].to_pylist() for c in ("doc_id", "_key", "_data")))
+                for _, lo, end, _, _ in shared_anchors(data)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                    pa.binary(), pa.int64(), pa.int64(), pa.int64()))], names=["digest", "doc", "_key", "start"])
+
+    texts = docs.select("doc_id", "_key", "_data").where("doc_id is not null")
+    merged = stored(texts.mapInArrow(
+        runs, "part long, crowded boolean, shared binary, lengths binary, rests binary, before array<int>, "
+              "least array<long>, most array<long>").groupBy("part", "crowded").applyInArrow(
+        merge, "digest binary, `from` int, `to` int, first long, last long, string binary"), "merged")
+    # Strings around a crowded anchor meet by every 50 bytes of theirs.
+    windows = merged.where("string is not null").select("digest", "first", "last", "string", F.explode(
+        F.expr(f"sequence(0, length(string) - {LENGTH})")).alias("from")).withColumn(
+            "window", F.expr(f"substring(string, `from` + 1, {LENGTH})"))
+    earliest = windows.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last")) \
+        .where("first < last").drop("last")
+    firsts = merged.where("string is null").select("digest", "from", "to", "first").unionByName(
+        windows.drop("first").join(earliest, "window").where("first < last").select(
+            "digest", "from", (F.col("from") + LENGTH).alias("to"), "first"))
+    held = texts.mapInArrow(holders, "digest binary, doc long, _key long, start long")
+    return stored(held.join(firsts, "digest").where("first < doc").select("_key", F.struct(
+        (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")).alias("range"))
+        .groupBy("_key").agg(F.collect_set("range").alias("ranges")).select(
+            "_key", F.col("ranges.start").alias("_starts"), F.col("ranges.end").alias("_ends")), "ranges")
 
 
 def remove_shared_passages(docs: DataFrame) -> DataFrame:

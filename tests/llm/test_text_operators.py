@@ -9,6 +9,7 @@ import struct
 
 import pytest
 
+from docflat.llm import shared_passages
 from docflat.llm.byte_pairs import RANK_FILE, encode_and_decode
 from docflat.llm.line_alignment import patience_matches, remove_common_lines
 from docflat.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
@@ -118,7 +119,9 @@ def test_merge_of_front_coded_runs():
         assert all(m[0] == common_prefix(p[1], m[1]) for p, m in zip(merged, merged[1:]))
 
 
-def test_shared_passages_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [shared_passages.CROWD, 3])
+def test_shared_passages_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(shared_passages, "CROWD", crowd)
     rng = random.Random(3)
     base = [prose(20 + k, 60) for k in range(4)]
     texts = {}
