@@ -4,19 +4,19 @@ A byte is removed if it lies in a 50-byte string that also starts in a document
 Sorting the suffixes of all positions would move every text about fifty times, so suffixes are
 taken at anchors only: every 50-byte string picks the 24 bytes in it with the smallest hash, and
 equal strings pick the same.  Anchors found in one document only drop out.  The strings around the
-rest are sorted in every task, each different one once, exchanged as front-coded runs and merged by
-a loser tree.  Its common prefixes tell which strings are equal and which only share their anchor.
-The merge returns which document holds a string first; the other holders look that up.
+rest are sorted in every task, exchanged as front-coded runs and merged by a loser tree.  Its common
+prefixes tell which strings are equal and which only share their anchor.  If a crowd of documents
+holds an anchor, only the different strings around it are merged, and its holders look them up.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ ANCHOR = 24
 #: Anchors that may be shared are looked up in a table of this fixed number of 2-bit slots.  A wrong
 #: hit only means that a string is sorted in vain.
 FILTER_SLOTS = 1 << 27
-#: Different strings sorted at once in a task, and strings wanted per merge.
+#: Strings sorted at once in a task, and wanted per merge.
 RUN_ITEMS, MERGE_ITEMS = 200_000, 200_000
 #: The strings around an anchor that more documents hold are spread over all merges.
 CROWD = 10_000
@@ -60,31 +60,33 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return picked[first], h[picked[first]].view(np.int64), first, last
 
 
-def first_holders(group: list[tuple[bytes, int, int]]) -> Iterator[tuple[bytes, int, int, int]]:
-    """Ranges of strings around one anchor that not all their documents hold first: string, start
-    and end in it, and the first document with every 50 bytes of that range.
+def covered(strings: dict[bytes, list[tuple[int, int, int]]]) -> Iterator[tuple[int, int, int]]:
+    """Covered byte ranges (text key, start, end) among different strings around one anchor.
 
-    The strings differ; each comes with the smallest and the largest id of its documents.
+    Each string comes with its holders: document, text key and start of the string there.
     """
-    if len(group) == 1:
-        string, least, most = group[0]
-        if least < most:
-            yield string, 0, len(string), least
-        return
-    holder: dict[bytes, int] = {}
-    for string, least, _ in group:
-        for at in range(len(string) - LENGTH + 1):
-            window = string[at:at + LENGTH]
-            if least < holder.get(window, least + 1):
-                holder[window] = least
-    for string, _, most in group:
-        holders = [holder[string[at:at + LENGTH]] for at in range(len(string) - LENGTH + 1)]
-        start = 0
-        for at in range(1, len(holders) + 1):
-            if at == len(holders) or holders[at] != holders[start]:
-                if holders[start] < most:
-                    yield string, start, at - 1 + LENGTH, holders[start]
-                start = at
+    least = {string: min(holders)[0] for string, holders in strings.items()}
+    if len(strings) > 1:
+        if len({doc for holders in strings.values() for doc, _, _ in holders}) == 1:
+            return
+        first: dict[bytes, int] = {}
+        for string, doc in least.items():
+            for at in range(len(string) - LENGTH + 1):
+                window = string[at:at + LENGTH]
+                if doc < first.get(window, doc + 1):
+                    first[window] = doc
+    for string, holders in strings.items():
+        ranges = [(0, len(string), least[string])]
+        if len(strings) > 1:
+            ranges = []
+            for at in range(len(string) - LENGTH + 1):
+                doc = first[string[at:at + LENGTH]]
+                start = ranges.pop()[0] if ranges and ranges[-1][2] == doc else at
+                ranges.append((start, at + LENGTH, doc))
+        for doc, key, start in holders:
+            for lo, hi, earliest in ranges:
+                if earliest < doc:
+                    yield key, start + lo, start + hi
 
 
 def _passages(docs: DataFrame, folder: str) -> DataFrame:
@@ -104,117 +106,118 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
     shared = stored(listed.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select(
         "n", F.expr(f"pmod(h, {FILTER_SLOTS})").alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(
             F.expr(f"bit_or(shiftleft(if(n > {CROWD}, 3L, 1L), cast(slot % 32 * 2 as int)))").alias("bits"),
-            F.sum("n").alias("n")), "shared")
+            F.sum("n").alias("n"), F.max("n").alias("most")), "shared")
     table = np.zeros(FILTER_SLOTS // 32, np.int64)
     found = shared.select("word", "bits").toArrow()
     table[found["word"].to_numpy()] = found["bits"].to_numpy()
     known = spark.sparkContext.broadcast(table)
-    merges = (shared.agg(F.sum("n")).first()[0] or 0) // MERGE_ITEMS + 1
+    held_by, most = shared.agg(F.sum("n"), F.max("most")).first()
+    merges, any_crowd = (held_by or 0) // MERGE_ITEMS + 1, (most or 0) > CROWD
 
-    def shared_anchors(data: bytes) -> Iterator[tuple[int, int, int, int, bool]]:
-        """Position, first byte and end of the strings around it, merge, and whether a crowd holds it."""
+    def shared_anchors(data: bytes, crowded: bool) -> Iterator[tuple[int, int, int, int]]:
+        """Position, first byte and end of the strings around it, and merge of the anchors in
+        ``data`` that a crowd of documents holds, or of those that fewer do."""
         at, h, first, last = anchors(data)
         slot = h & (FILTER_SLOTS - 1)
-        state = known.value[slot >> 5] >> ((slot & 31) * 2) & 3
-        hit = state > 0
-        return zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(),
-                   (h[hit] % merges).tolist(), (state[hit] == 3).tolist())
+        hit = known.value[slot >> 5] >> ((slot & 31) * 2) & 3 == (3 if crowded else 1)
+        return zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(), (h[hit] % merges).tolist())
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[tuple[int, bool], dict[tuple[bytes, int], tuple[int, int]]] = {}
+        waiting: dict[tuple[int, bool], list] = {}
+        crowds: dict[tuple[bytes, int], tuple[int, int]] = {}
         count = 0
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
-            for doc, data in zip(batch["doc_id"].to_pylist(), batch["_data"].to_pylist()):
-                for at, lo, end, part, crowded in shared_anchors(data):
-                    string = data[at:end] + data[lo:at]
-                    if crowded:
-                        part = xxhash.xxh3_64_intdigest(string) % merges
-                    strings = waiting.setdefault((part, crowded), {})
-                    least, most = strings.get((string, at - lo), (None, None))
-                    if least is None:
-                        strings[string, at - lo] = doc, doc
-                        count += 1
-                    elif not least <= doc <= most:
-                        strings[string, at - lo] = min(least, doc), max(most, doc)
-                if count >= RUN_ITEMS:
-                    yield sorted_runs(waiting)
-                    waiting, count = {}, 0
-        if count:
-            yield sorted_runs(waiting)
+            for doc, key, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "_key", "_data"))):
+                for at, lo, end, part in shared_anchors(data, False):
+                    waiting.setdefault((part, False), []).append((data[at:end] + data[lo:at], at - lo, doc, key, lo))
+                    count += 1
+                for at, lo, end, _ in shared_anchors(data, True) if any_crowd else ():
+                    string = data[at:end] + data[lo:at], at - lo
+                    least, most = crowds.get(string, (doc, doc))
+                    crowds[string] = min(least, doc), max(most, doc)
+            if count + len(crowds) >= RUN_ITEMS:
+                yield sorted_runs(waiting, crowds)
+                waiting, crowds, count = {}, {}, 0
+        if waiting or crowds:
+            yield sorted_runs(waiting, crowds)
 
-    def sorted_runs(waiting: dict) -> pa.RecordBatch:
+    def sorted_runs(waiting: dict, crowds: dict) -> pa.RecordBatch:
+        for (string, before), docs in crowds.items():
+            # The first and the last document stand for all that hold the string.
+            waiting.setdefault((zlib.crc32(string) % merges, True), []).extend(
+                (string, before, doc, 0, 0) for doc in set(docs))
         rows = []
         for (part, crowded), items in waiting.items():
-            ordered = sorted(items)
-            strings, before = zip(*ordered)
-            rows.append((part, crowded, *front_code(strings), before, *zip(*(items[k] for k in ordered))))
-        kinds = [pa.int64(), pa.bool_(), *[pa.binary()] * 3, pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 2]
+            items.sort()
+            strings, before, doc, key, start = zip(*items)
+            rows.append((part, crowded, *front_code(strings), before, doc, key, start))
+        kinds = [pa.int64(), pa.bool_(), *[pa.binary()] * 3, *[pa.list_(pa.int64())] * 4]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=[
-            "part", "crowded", "shared", "lengths", "rests", "before", "least", "most"])
+            "part", "crowded", "shared", "lengths", "rests", "before", "doc", "key", "start"])
 
     def merge(rows: pa.Table) -> pa.Table:
         crowded = rows["crowded"][0].as_py()
         coded = zip(*(rows[c].to_pylist() for c in ("shared", "lengths", "rests")))
-        facts = [zip(*lists) for lists in zip(*(rows[c].to_pylist() for c in ("before", "least", "most")))]
+        facts = [zip(*lists) for lists in zip(*(
+            rows[c].to_pylist() for c in ("before", "doc", "key", "start")))]
         result: list[tuple] = []
-        # Per different string since the anchor changed: bytes before the anchor -> first and last document.
-        group: list[tuple[bytes, dict[int, tuple[int, int]]]] = []
+        group: dict[bytes, list[tuple[int, int, int]]] = {}
+        last = b""
 
         def finish() -> None:
-            strings = [(string[len(string) - before:] + string[:len(string) - before], *docs)
-                       for string, ways in group for before, docs in ways.items()]
             if crowded:
-                result.extend((xxhash.xxh3_128_digest(s), None, None, least, most, s) for s, least, most in strings)
+                result.extend((None, None, None, string, min(holders)[0], max(holders)[0])
+                              for string, holders in group.items())
             else:
-                result.extend((xxhash.xxh3_128_digest(s), start, end, first, None, None)
-                              for s, start, end, first in first_holders(strings))
+                result.extend((*found, None, None, None) for found in covered(group))
             group.clear()
 
         for known_bytes, string, run in merge_runs([front_decode(*c) for c in coded]):
-            before, least, most = next(facts[run])
-            if group and known_bytes == len(string) == len(group[-1][0]):
-                ways = group[-1][1]
-                low, high = ways.get(before, (least, most))
-                ways[before] = min(low, least), max(high, most)
-                continue
-            if group and (crowded or known_bytes < ANCHOR):
+            before, *holder = next(facts[run])
+            # Around a crowded anchor only equal strings meet here.
+            if known_bytes < (max(len(string), len(last)) if crowded else ANCHOR):
                 finish()
-            group.append((string, {before: (least, most)}))
-        if group:
-            finish()
-        kinds = [pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-        return pa.Table.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*result) if result else [()] * 6, kinds)],
-            names=["digest", "from", "to", "first", "last", "string"])
+            last = string
+            group.setdefault(string[len(string) - before:] + string[:len(string) - before], []).append(tuple(holder))
+        finish()
+        kinds = [*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 2]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*result) if result else [()] * 6, kinds)],
+                                    names=["_key", "start", "end", "string", "first", "last"])
 
     def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
-            rows = [(xxhash.xxh3_128_digest(data[lo:end]), doc, key, lo) for doc, key, data in zip(
+            rows = [(data[lo:end], doc, key, lo) for doc, key, data in zip(
                 *(batch[c].to_pylist() for c in ("doc_id", "_key", "_data")))
-                for _, lo, end, _, _ in shared_anchors(data)]
+                for _, lo, end, _ in shared_anchors(data, True)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.binary(), pa.int64(), pa.int64(), pa.int64()))], names=["digest", "doc", "_key", "start"])
+                    pa.binary(), pa.int64(), pa.int64(), pa.int64()))], names=["string", "doc", "_key", "at"])
 
     texts = docs.select("doc_id", "_key", "_data").where("doc_id is not null")
-    merged = stored(texts.mapInArrow(
-        runs, "part long, crowded boolean, shared binary, lengths binary, rests binary, before array<int>, "
-              "least array<long>, most array<long>").groupBy("part", "crowded").applyInArrow(
-        merge, "digest binary, `from` int, `to` int, first long, last long, string binary"), "merged")
-    # Strings around a crowded anchor meet by every 50 bytes of theirs.
-    windows = merged.where("string is not null").select("digest", "first", "last", "string", F.explode(
-        F.expr(f"sequence(0, length(string) - {LENGTH})")).alias("from")).withColumn(
-            "window", F.expr(f"substring(string, `from` + 1, {LENGTH})"))
-    earliest = windows.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last")) \
-        .where("first < last").drop("last")
-    firsts = merged.where("string is null").select("digest", "from", "to", "first").unionByName(
-        windows.drop("first").join(earliest, "window").where("first < last").select(
-            "digest", "from", (F.col("from") + LENGTH).alias("to"), "first"))
-    held = texts.mapInArrow(holders, "digest binary, doc long, _key long, start long")
-    return stored(held.join(firsts, "digest").where("first < doc").select("_key", F.struct(
-        (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")).alias("range"))
-        .groupBy("_key").agg(F.collect_set("range").alias("ranges")).select(
-            "_key", F.col("ranges.start").alias("_starts"), F.col("ranges.end").alias("_ends")), "ranges")
+    merged = texts.mapInArrow(
+        runs, "part long, crowded boolean, shared binary, lengths binary, rests binary, before array<long>, "
+              "doc array<long>, key array<long>, start array<long>").groupBy("part", "crowded").applyInArrow(
+        merge, "_key long, start long, end long, string binary, first long, last long")
+    ranges = merged.select("_key", "start", "end")
+    if any_crowd:
+        merged = stored(merged, "merged")
+        # Different strings around a crowded anchor meet by every 50 bytes of theirs.
+        windows = merged.where("string is not null").select("string", "first", "last", F.explode(
+            F.expr(f"sequence(0, length(string) - {LENGTH})")).alias("from")).withColumn(
+                "window", F.expr(f"substring(string, `from` + 1, {LENGTH})"))
+        earliest = windows.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last")) \
+            .where("first < last").drop("last")
+        in_order = F.row_number().over(Window.partitionBy("string", "first").orderBy("from"))
+        firsts = windows.select("string", "from", "window").join(earliest, "window").select(
+            "string", "first", "from", (F.col("from") - in_order).alias("stretch")) \
+            .groupBy("string", "first", "stretch").agg(
+                F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to"))
+        held = texts.mapInArrow(holders, "string binary, doc long, _key long, at long")
+        ranges = merged.where("string is null").select("_key", "start", "end").unionByName(
+            held.join(firsts, "string").where("first < doc").select(
+                "_key", (F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to")).alias("end")))
+    return stored(ranges.groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges")).select(
+        "_key", F.col("ranges.start").alias("_starts"), F.col("ranges.end").alias("_ends")), "ranges")
 
 
 def remove_shared_passages(docs: DataFrame) -> DataFrame:
