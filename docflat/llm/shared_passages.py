@@ -44,11 +44,10 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     h = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
     parts = {}
     for size in (1, 2, 4, 8):
-        h = (h[:-size] * np.uint64(0x9E3779B97F4A7C15)) ^ h[size:]
-        h *= np.uint64(0xC2B2AE3D27D4EB4F)
-        h ^= h >> np.uint64(31)
+        h = h[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + h[size:]
         parts[2 * size] = h
-    h = (parts[16][:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ parts[8][16:]
+    h = parts[16][:-8] * np.uint64(0xC2B2AE3D27D4EB4F) + parts[8][16:]
+    h ^= h >> np.uint64(31)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     low = (h & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(h), dtype=np.uint64)
@@ -114,13 +113,15 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
     held_by, most = shared.agg(F.sum("n"), F.max("most")).first()
     merges, any_crowd = (held_by or 0) // MERGE_ITEMS + 1, (most or 0) > CROWD
 
-    def shared_anchors(data: bytes, crowded: bool) -> Iterator[tuple[int, int, int, int]]:
-        """Position, first byte and end of the strings around it, and merge of the anchors in
-        ``data`` that a crowd of documents holds, or of those that fewer do."""
+    def shared_anchors(data: bytes, least: int = 1) -> Iterator[tuple[int, int, int, int, bool]]:
+        """Position, first byte and end of the strings around it, merge, and whether a crowd holds
+        it, of every anchor in ``data`` whose slot is at least ``least``."""
         at, h, first, last = anchors(data)
         slot = h & (FILTER_SLOTS - 1)
-        hit = known.value[slot >> 5] >> ((slot & 31) * 2) & 3 == (3 if crowded else 1)
-        return zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(), (h[hit] % merges).tolist())
+        state = known.value[slot >> 5] >> ((slot & 31) * 2) & 3
+        hit = state >= least
+        return zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(),
+                   (h[hit] % merges).tolist(), (state[hit] == 3).tolist())
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[tuple[int, bool], list] = {}
@@ -128,13 +129,14 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
         count = 0
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             for doc, key, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "_key", "_data"))):
-                for at, lo, end, part in shared_anchors(data, False):
-                    waiting.setdefault((part, False), []).append((data[at:end] + data[lo:at], at - lo, doc, key, lo))
-                    count += 1
-                for at, lo, end, _ in shared_anchors(data, True) if any_crowd else ():
-                    string = data[at:end] + data[lo:at], at - lo
-                    least, most = crowds.get(string, (doc, doc))
-                    crowds[string] = min(least, doc), max(most, doc)
+                for at, lo, end, part, crowded in shared_anchors(data):
+                    string = data[at:end] + data[lo:at]
+                    if crowded:
+                        least, most = crowds.get((string, at - lo), (doc, doc))
+                        crowds[string, at - lo] = min(least, doc), max(most, doc)
+                    else:
+                        waiting.setdefault((part, False), []).append((string, at - lo, doc, key, lo))
+                        count += 1
             if count + len(crowds) >= RUN_ITEMS:
                 yield sorted_runs(waiting, crowds)
                 waiting, crowds, count = {}, {}, 0
@@ -162,7 +164,8 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
             rows[c].to_pylist() for c in ("before", "doc", "key", "start")))]
         result: list[tuple] = []
         group: dict[bytes, list[tuple[int, int, int]]] = {}
-        last = b""
+        same: list[tuple[int, int, int]] = []
+        last, last_before = b"", -1
 
         def finish() -> None:
             if crowded:
@@ -173,12 +176,16 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
             group.clear()
 
         for known_bytes, string, run in merge_runs([front_decode(*c) for c in coded]):
-            before, *holder = next(facts[run])
-            # Around a crowded anchor only equal strings meet here.
-            if known_bytes < (max(len(string), len(last)) if crowded else ANCHOR):
-                finish()
-            last = string
-            group.setdefault(string[len(string) - before:] + string[:len(string) - before], []).append(tuple(holder))
+            before, doc, key, start = next(facts[run])
+            equal = known_bytes == len(string) == len(last)
+            if not equal or before != last_before:
+                # Around a crowded anchor only equal strings meet here.
+                if known_bytes < ANCHOR or crowded and not equal:
+                    finish()
+                at = len(string) - before
+                same = group.setdefault(string[at:] + string[:at], [])
+                last, last_before = string, before
+            same.append((doc, key, start))
         finish()
         kinds = [*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 2]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*result) if result else [()] * 6, kinds)],
@@ -188,19 +195,20 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             rows = [(data[lo:end], doc, key, lo) for doc, key, data in zip(
                 *(batch[c].to_pylist() for c in ("doc_id", "_key", "_data")))
-                for _, lo, end, _ in shared_anchors(data, True)]
+                for _, lo, end, _, _ in shared_anchors(data, 3)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.binary(), pa.int64(), pa.int64(), pa.int64()))], names=["string", "doc", "_key", "at"])
 
     texts = docs.select("doc_id", "_key", "_data").where("doc_id is not null")
-    merged = texts.mapInArrow(
+    merged = stored(texts.mapInArrow(
         runs, "part long, crowded boolean, shared binary, lengths binary, rests binary, before array<long>, "
               "doc array<long>, key array<long>, start array<long>").groupBy("part", "crowded").applyInArrow(
-        merge, "_key long, start long, end long, string binary, first long, last long")
-    ranges = merged.select("_key", "start", "end")
+        merge, "_key long, start long, end long, string binary, first long, last long").groupBy("_key", "string").agg(
+            F.collect_set(F.struct("start", "end")).alias("ranges"), F.min("first").alias("first"),
+            F.max("last").alias("last")), "merged")
+    ranges = merged.where("string is null").select("_key", "ranges")
     if any_crowd:
-        merged = stored(merged, "merged")
         # Different strings around a crowded anchor meet by every 50 bytes of theirs.
         windows = merged.where("string is not null").select("string", "first", "last", F.explode(
             F.expr(f"sequence(0, length(string) - {LENGTH})")).alias("from")).withColumn(
@@ -212,12 +220,12 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
             "string", "first", "from", (F.col("from") - in_order).alias("stretch")) \
             .groupBy("string", "first", "stretch").agg(
                 F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to"))
-        held = texts.mapInArrow(holders, "string binary, doc long, _key long, at long")
-        ranges = merged.where("string is null").select("_key", "start", "end").unionByName(
-            held.join(firsts, "string").where("first < doc").select(
-                "_key", (F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to")).alias("end")))
-    return stored(ranges.groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges")).select(
-        "_key", F.col("ranges.start").alias("_starts"), F.col("ranges.end").alias("_ends")), "ranges")
+        looked_up = texts.mapInArrow(holders, "string binary, doc long, _key long, at long") \
+            .join(firsts, "string").where("first < doc").groupBy("_key").agg(F.collect_set(F.struct(
+                (F.col("at") + F.col("from")).alias("start"), (F.col("at") + F.col("to")).alias("end"))).alias("ranges"))
+        ranges = stored(ranges.unionByName(looked_up).groupBy("_key").agg(
+            F.flatten(F.collect_list("ranges")).alias("ranges")), "ranges")
+    return ranges.select("_key", F.col("ranges.start").alias("_starts"), F.col("ranges.end").alias("_ends"))
 
 
 def remove_shared_passages(docs: DataFrame) -> DataFrame:
