@@ -1,12 +1,14 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
-Every vector has a home cell, that of its closest centroid.  It also visits each cell in which a
-vector similar enough could be at home, so a vector finds all its partners in its own home cell
-and no link is lost at the borders.  Cells are cut into blocks of bounded size.
+Every vector has a home cell, that of its closest centroid.  It also visits the cells whose
+border is near.  Of two similar vectors with different homes, the border between these runs
+closer to one of them than half their distance, so at least that one visits the other and no
+link is lost.  Cells are cut into blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,9 +23,10 @@ from docflat.session import read_table, work_dir
 SIMILARITY = 0.98
 #: Centroids are fitted on a random sample of about this many vectors; all vectors are assigned.
 SAMPLE = 20_000
-MAX_CELLS = 256
 #: Rows of one side of a block.
 BLOCK = 2_000
+#: Elements of the largest matrix of vectors by cells.
+MATRIX = 4_000_000
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
@@ -52,29 +55,35 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def cells_visited(vectors: np.ndarray, centroids: np.ndarray,
                   similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The home cell of each vector, and a table of all cells where partners can be at home.
+    """The home cell of each vector, and a table of the cells that it visits.
 
-    A partner of x may lie across the plane between x's home and another cell only if x is
-    within the sine of the largest allowed angle of that plane.
+    These are its home and all cells beyond a border plane that is no further away than half the
+    distance of two unit vectors with the least similarity.
     """
     close = vectors @ centroids.T
     home = close.argmax(axis=1)
-    apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)[home]
-    margin = np.sqrt(1 - similarity ** 2) + 1e-9
-    visited = close - close[np.arange(len(home)), home][:, None] >= -margin * apart
+    apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
+    margin = math.sqrt(2 - 2 * similarity) / 2 + 1e-6
+    visited = close - close[np.arange(len(home)), home][:, None] >= -margin * apart - 1e-9
     visited[np.arange(len(home)), home] = True
     return home, visited
 
 
-def block_links(home: np.ndarray, members: np.ndarray, home_ids: np.ndarray,
-                member_ids: np.ndarray, copies: np.ndarray, similarity: float,
+def block_links(linked: np.ndarray, mutual: np.ndarray, home_ids: np.ndarray, member_ids: np.ndarray,
+                home_copies: np.ndarray, member_copies: np.ndarray,
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links between two blocks: ids, each home vector's partners (copies counted), and the
-    smallest id that each can reach within the blocks."""
-    linked = (home @ members.T >= similarity) & (home_ids[:, None] != member_ids[None])
-    partners = linked @ copies
+    """Ids of the linked vectors of two blocks, their partners (copies counted) and the smallest
+    id that each can reach within the blocks.
+
+    ``linked`` is a table of home vectors by members.  Where ``mutual`` is set, the pair also
+    meets in the member's home cell, and the member's partner is counted there.
+    """
     i, j = np.nonzero(linked)
+    once = ~mutual[i, j]
     ids, at = np.unique(np.concatenate([home_ids[i], member_ids[j]]), return_inverse=True)
+    counted = np.zeros(len(ids), np.int64)
+    np.add.at(counted, at[:len(i)], member_copies[j])
+    np.add.at(counted, at[len(i):][once], home_copies[i[once]])
     i, j = at[:len(i)], at[len(i):]
     label = np.arange(len(ids))
     while len(i):
@@ -86,9 +95,6 @@ def block_links(home: np.ndarray, members: np.ndarray, home_ids: np.ndarray,
         if (new == label).all():
             break
         label = new
-    hit = partners > 0
-    counted = np.zeros(len(ids), np.int64)
-    counted[np.searchsorted(ids, home_ids[hit])] = partners[hit]
     return ids, counted, ids[label]
 
 
@@ -129,11 +135,12 @@ def vector_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     main_dims, count = size
     sample = distinct.where(F.col("dims") == main_dims).select("embedding") \
         .sample(min(1.0, SAMPLE / count), seed=11).toArrow()
-    cells = min(MAX_CELLS, count // BLOCK + 1)
+    cells = math.isqrt(count) // 8 + 1
     centroids = spherical_kmeans(_matrix(sample["embedding"]), cells) if len(sample) else None
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        step = max(1, MATRIX // cells)
+        for batch in (b.slice(at, step) for b in batches for at in range(0, len(b), step)):
             for dims in set(batch["dims"].to_pylist()):
                 part = batch.filter(pc.equal(batch["dims"], dims))
                 if dims == main_dims and centroids is not None:
@@ -141,15 +148,16 @@ def vector_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
                 else:
                     home, visited = np.zeros(len(part), int), np.ones((len(part), 1), bool)
                 row, cell = np.nonzero(visited)
+                visits = pa.array([bits.tobytes() for bits in np.packbits(visited, axis=1)], pa.binary())
                 part = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(cell), pa.array(home[row] == cell)],
-                    [*part.schema.names, "cell", "home"])
+                    [*part.columns, pa.array(cell), pa.array(home[row]), visits.take(pa.array(row))],
+                    [*part.schema.names, "cell", "home_cell", "visits"])
 
     placed = stored(distinct.mapInArrow(
-        assign, "id long, label {}, dims int, embedding {}, copies long, cell long, home boolean"
+        assign, "id long, label {}, dims int, embedding {}, copies long, cell long, home_cell long, visits binary"
         .format(*[distinct.schema[c].dataType.simpleString() for c in ("label", "embedding")])),
-        "placed")
+        "placed").withColumn("home", F.expr("cell = home_cell"))
     group = ["label", "dims", "cell"]
     blocks = placed.groupBy(*group).agg(
         F.expr(f"count_if(home) div {BLOCK} + 1").alias("home_blocks"),
@@ -159,20 +167,24 @@ def vector_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     member_block = F.expr("pmod(xxhash64(id), member_blocks)")
     sides = placed.where("home").withColumns({
         "hb": home_block, "mb": F.explode(F.expr("sequence(0, member_blocks - 1)"))}).unionByName(
-        placed.withColumn("home", F.lit(False)).withColumns({
+        placed.withColumns({
+            "home": F.lit(False), "visits": F.lit(None).cast("binary"),
             "mb": member_block, "hb": F.explode(F.expr("sequence(0, home_blocks - 1)"))}))
 
     def compare(table: pa.Table) -> pa.Table:
-        is_home = table["home"].to_numpy()
-        unit, ids = _matrix(table["embedding"]), table["id"].to_numpy()
-        copies = table["copies"].to_numpy()
+        homes, members = table.filter(table["home"]), table.filter(pc.invert(table["home"]))
         found = (np.empty(0, np.int64),) * 3
-        if is_home.any() and not is_home.all():
-            found = block_links(unit[is_home], unit[~is_home], ids[is_home], ids[~is_home],
-                                copies[~is_home], similarity)
+        if len(homes) and len(members):
+            ids, partner_ids = homes["id"].to_numpy(), members["id"].to_numpy()
+            linked = _matrix(homes["embedding"]) @ _matrix(members["embedding"]).T >= similarity
+            linked &= ids[:, None] != partner_ids[None]
+            visits = np.frombuffer(b"".join(homes["visits"].to_pylist()), np.uint8).reshape(len(homes), -1)
+            mutual = np.unpackbits(visits, axis=1)[:, members["home_cell"].to_numpy()].astype(bool)
+            found = block_links(linked, mutual, ids, partner_ids,
+                                homes["copies"].to_numpy(), members["copies"].to_numpy())
         return pa.table(dict(zip(("id", "n_links", "root"), found)))
 
-    links = stored(sides.select(*group, "hb", "mb", "home", "id", "copies", "embedding")
+    links = stored(sides.select(*group, "hb", "mb", "home", "home_cell", "visits", "id", "copies", "embedding")
                    .groupBy(*group, "hb", "mb")
                    .applyInArrow(compare, "id long, n_links long, root long"), "links")
     partners = links.groupBy("id").agg(F.sum("n_links").alias("partners"))

@@ -103,6 +103,19 @@ def test_vector_links_match_brute_force(spark):
             len(links.get(i, ())), min(reach), min(reach) == i)
 
 
+def test_vectors_of_many_cells_lose_no_link(spark):
+    # Invented vectors in few dimensions, so that many links cross the borders of several cells.
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 4)).astype(np.float32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)] + [(6000, vectors[0].tolist(), 1)]
+    found = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), 0.99).collect()
+    unit = np.vstack([vectors, vectors[:1]]).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.99).sum(axis=1) - 1
+    assert links.sum() > 10_000
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.tolist()))
+
+
 @pytest.mark.parametrize("top", [2, 300, 65536])
 def test_coded_blocks_round_trip(top):
     ids = np.random.default_rng(top).integers(0, top, (3, 5000)).astype(np.uint16)
