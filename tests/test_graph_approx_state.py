@@ -1,3 +1,4 @@
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -117,6 +118,21 @@ def test_current_state_merge_is_order_and_batch_independent(spark, sf001, scratc
         assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
 
 
+def test_a_late_document_rewrites_one_part_of_its_year(spark, sf001, scratch):
+    docs = spark.read.parquet(f"{sf001}/policy_docs.parquet")
+    cs.merge_documents(spark, f"{scratch}/table", docs, buckets=3)
+    before = cs.read_current(spark, f"{scratch}/table")
+    late = before.orderBy("policyNumber", "termEffectiveDate").first()
+    document = docs.where((F.col("transactionInfoGUID") == late.transactionInfoGUID) & (F.col("received_at") == late.received_at))
+    newer = document.limit(1).withColumn("received_at", F.col("received_at") + F.expr("interval 1 day"))
+    assert cs.merge_documents(spark, f"{scratch}/table", newer, buckets=9) == 2
+    rewritten = [name for name in os.listdir(f"{scratch}/table/version=2") if name.startswith("part=")]
+    assert len(rewritten) == 1 and rewritten[0].startswith(f"part={late.termEffectiveDate.year}-")
+    after = cs.read_current(spark, f"{scratch}/table")
+    assert [r.transactionInfoGUID for r in after.exceptAll(before).collect()] == [late.transactionInfoGUID]
+    assert after.count() == before.count()
+
+
 def test_feed_merge_equals_the_rule_on_the_union(spark, sf001, scratch):
     from docflat.plans import feed as fd
     from docflat.plans import policy_jobs
