@@ -55,18 +55,28 @@ def insured_person_fuzzy_match(policies: DataFrame, people: DataFrame, max_dista
     names that close become equal when up to ``max_distance`` characters are deleted from each.  So every
     distinct name is copied once per such shortened form, equal forms bring names together, and the edit
     distance then decides.  No close pair is missed, and a common surname alone brings no names together.
+
+    A name has far more forms than Spark expects of it, so both sides are always shuffled, never sent
+    whole to every executor, and a form carries only a hash of its name.
     """
-    def forms(names: DataFrame) -> DataFrame:
-        form = F.array(F.concat_ws("\n", *NAME))
+    insured = insured_names(policies).withColumn("insured", F.xxhash64(*NAME))
+    person = person_names(people).withColumn("person", F.xxhash64(*NAME)) \
+        .withColumnsRenamed({"first_name": "given_name", "last_name": "surname"})
+    tasks = int(policies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def forms(names: DataFrame, name: str, *parts: str) -> DataFrame:
+        form = F.array(F.concat_ws("\n", *parts))
         for _ in range(max_distance):
             form = F.array_distinct(F.flatten(F.transform(form, _shortened)))
-        return names.select("*", F.explode(F.transform(form, lambda x: F.xxhash64(x))).alias("form"))
+        return names.select(name, *parts).repartition(tasks, name).select(
+            name, F.explode(F.transform(form, lambda x: F.xxhash64(x))).alias("form"))
 
-    insured = forms(insured_names(policies))
-    person = forms(person_names(people)).withColumnsRenamed({"first_name": "given_name", "last_name": "surname"})
+    close = (forms(insured, "insured", *NAME).hint("merge")
+             .join(forms(person, "person", "given_name", "surname"), "form").select("insured", "person").distinct())
     distance = F.levenshtein("first_name", "given_name") + F.levenshtein("last_name", "surname")
-    return (insured.join(person, "form").withColumn("distance", distance).where(F.col("distance") <= max_distance)
-            .select(*NAME, "given_name", "surname", "distance", "policies", "people").distinct())
+    return (close.join(insured, "insured").join(person, "person")
+            .withColumn("distance", distance).where(F.col("distance") <= max_distance)
+            .select(*NAME, "given_name", "surname", "distance", "policies", "people"))
 
 
 PERSON_FIELDS = ["firstName", "middleName", "lastName", "nameSuffix", "contact", "homePhone"]

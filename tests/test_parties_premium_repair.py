@@ -49,6 +49,17 @@ def test_fuzzy_match_finds_every_close_pair(spark):
     assert sorted((r[0], r[1], r[5], r[6]) for r in found if r[4] == 0) == sorted(map(tuple, exact))
 
 
+def test_fuzzy_match_never_broadcasts_the_forms_of_names(spark, capsys):
+    policies = spark.createDataFrame([("P1", [("NamedInsured", "Anna", "Smith")])], PARTIES)
+    documents = spark.createDataFrame([(1, ("ana", "smith"))], PEOPLE)
+    found = pt.insured_person_fuzzy_match(policies, documents)
+    assert [tuple(r) for r in found.collect()] == [("anna", "smith", "ana", "smith", 1, 1, 1)]
+    found.explain()
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.split("Initial Plan")[0].splitlines() if "Join [form" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_months_add_up_to_the_whole_amount(spark):
     day = dt.date
     terms = [(1, 100.0, day(2023, 1, 31), day(2024, 1, 31), day(2024, 1, 31)), (2, 0.1, day(2024, 2, 29), day(2024, 3, 1), day(2024, 3, 1)),
