@@ -4,8 +4,8 @@ A byte is removed if it lies in a 50-byte string that also starts in a document
 Sorting the suffixes of all positions would move every text about fifty times, so suffixes are
 taken at anchors only: every 50-byte string picks the 24 bytes in it with the smallest hash, and
 equal strings pick the same.  Anchors found in one document only drop out.  The strings around the
-rest are sorted in every task, exchanged as front-coded runs and merged by a loser tree.  Its common
-prefixes tell which strings are equal and which only share their anchor.  If a crowd of documents
+rest are sorted in every task, exchanged as front-coded runs and merged.  Their common prefixes
+tell which strings are equal and which only share their anchor.  If a crowd of documents
 holds an anchor, only the different strings around it are merged, and its holders look them up.
 """
 
@@ -22,25 +22,45 @@ from pyspark.sql import types as T
 
 from docflat.llm.arrow_columns import SLICE_ROWS, add_arrow_columns
 from docflat.llm.small_sides import small_side
-from docflat.llm.suffix_merge import front_code, front_decode, merge_runs
+from docflat.llm.suffix_merge import common_prefix, front_code, front_decode, merge_runs
 from docflat.session import read_table, work_dir
 
 LENGTH = 50
 ANCHOR = 24
-#: Anchors that may be shared are looked up in a table of this fixed number of 2-bit slots.  A wrong
-#: hit only means that a string is sorted in vain.
-FILTER_SLOTS = 1 << 27
+#: Anchors that may be shared are looked up in a table of up to this number of 2-bit slots (64 MB).  A
+#: wrong hit only means that a string is sorted in vain.
+MAX_SLOTS = 1 << 28
 #: Strings sorted at once in a task, and wanted per merge.
 RUN_ITEMS, MERGE_ITEMS = 200_000, 200_000
 #: The strings around an anchor that more documents hold are spread over all merges.
 CROWD = 10_000
+#: Texts are hashed together up to this many bytes, so that the hashes stay in the processor's cache.
+HASHED_BYTES = 1 << 16
+#: Up to so many different strings around one anchor are compared with each other, more by their windows.
+COMPARED = 8
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all 50-byte strings of ``data``: position, hash, and the first and last start of
-    the strings that pick it."""
+def filter_slots(shared: int) -> int:
+    """Slots for so many shared anchors: at most an eighth of them are taken while the limit allows it."""
+    return min(1 << max(8 * shared, 1 << 16).bit_length(), MAX_SLOTS)
+
+
+def anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Anchors of all 50-byte strings of every text: position, hash, and the first and last start of
+    the strings that pick it.  Short texts are hashed together."""
+    waiting: list[bytes] = []
+    for number, text in enumerate(texts, 1):
+        waiting.append(text)
+        if number == len(texts) or sum(map(len, waiting)) >= HASHED_BYTES:
+            yield from _anchors(waiting)
+            waiting = []
+
+
+def _anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    data = b"".join(texts)
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 4
+        yield from [(np.empty(0, np.int64),) * 4] * len(texts)
+        return
     h = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
     parts = {}
     for size in (1, 2, 4, 8):
@@ -54,34 +74,69 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     for size in (1, 2, 4, 8, LENGTH - ANCHOR + 1 - 16):
         low = np.minimum(low[:-size], low[size:])
     picked = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(picked, prepend=-1))
+    # The strings that start in a text from ``stops`` on reach into the next one, and count for none.
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = np.cumsum(sizes) - sizes
+    stops = starts + np.maximum(sizes - LENGTH + 1, 0)
+    new = np.ones(len(picked), bool)
+    new[1:] = picked[1:] != picked[:-1]
+    for edges in (starts, stops):
+        new[edges[edges < len(new)]] = True
+    first = np.flatnonzero(new)
     last = np.append(first[1:], len(picked)) - 1
-    return picked[first], h[picked[first]].view(np.int64), first, last
+    at, hashes = picked[first], h[picked[first]].view(np.int64)
+    for start, lo, hi in zip(starts.tolist(), *(np.searchsorted(first, x).tolist() for x in (starts, stops))):
+        yield at[lo:hi] - start, hashes[lo:hi], first[lo:hi] - start, last[lo:hi] - start
 
 
-def covered(strings: dict[bytes, list[tuple[int, int, int]]]) -> Iterator[tuple[int, int, int]]:
+def covered(strings: dict[tuple[bytes, int], list[tuple[int, int, int]]]) -> Iterator[tuple[int, int, int]]:
     """Covered byte ranges (text key, start, end) among different strings around one anchor.
 
-    Each string comes with its holders: document, text key and start of the string there.
+    A string begins at the anchor and ends with the given number of bytes that stand before it.  It
+    comes with its holders: document, text key and start of the string there.
     """
+    if len(strings) == 1:
+        (string, _), holders = next(iter(strings.items()))
+        if len(holders) > 1:
+            least = min(holders)[0]
+            for doc, key, start in holders:
+                if least < doc:
+                    yield key, start, start + len(string)
+        return
+    if len({doc for holders in strings.values() for doc, _, _ in holders}) == 1:
+        return
     least = {string: min(holders)[0] for string, holders in strings.items()}
-    if len(strings) > 1:
-        if len({doc for holders in strings.values() for doc, _, _ in holders}) == 1:
-            return
-        first: dict[bytes, int] = {}
-        for string, doc in least.items():
-            for at in range(len(string) - LENGTH + 1):
-                window = string[at:at + LENGTH]
-                if doc < first.get(window, doc + 1):
-                    first[window] = doc
+    if len(strings) <= COMPARED:
+        # Equal 50 bytes pick the same anchor, so two strings agree in one stretch around it.
+        sides = [(string[:len(string) - before], string[len(string) - before:], least[string, before], holders)
+                 for (string, before), holders in strings.items()]
+        for after, before, earliest, holders in sides:
+            ranges = [(0, len(before) + len(after), earliest)]
+            for other_after, other_before, other, _ in sides:
+                if other_after is not after or other_before is not before:
+                    right = common_prefix(after, other_after)
+                    left = common_prefix(before[::-1], other_before[::-1]) if right >= ANCHOR else 0
+                    if left + right >= LENGTH:
+                        ranges.append((len(before) - left, len(before) + right, other))
+            for doc, key, start in holders:
+                for lo, hi, earliest in ranges:
+                    if earliest < doc:
+                        yield key, start + lo, start + hi
+        return
+    first: dict[bytes, int] = {}
+    plain = {(string, before): string[len(string) - before:] + string[:len(string) - before]
+             for string, before in strings}
+    for string, doc in least.items():
+        for at in range(len(plain[string]) - LENGTH + 1):
+            window = plain[string][at:at + LENGTH]
+            if doc < first.get(window, doc + 1):
+                first[window] = doc
     for string, holders in strings.items():
-        ranges = [(0, len(string), least[string])]
-        if len(strings) > 1:
-            ranges = []
-            for at in range(len(string) - LENGTH + 1):
-                doc = first[string[at:at + LENGTH]]
-                start = ranges.pop()[0] if ranges and ranges[-1][2] == doc else at
-                ranges.append((start, at + LENGTH, doc))
+        ranges = []
+        for at in range(len(plain[string]) - LENGTH + 1):
+            doc = first[plain[string][at:at + LENGTH]]
+            start = ranges.pop()[0] if ranges and ranges[-1][2] == doc else at
+            ranges.append((start, at + LENGTH, doc))
         for doc, key, start in holders:
             for lo, hi, earliest in ranges:
                 if earliest < doc:
@@ -97,39 +152,40 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     def hashes(batch: pa.RecordBatch) -> list[list]:
-        return [[np.unique(anchors(data)[1]) for data in batch["_data"].to_pylist()]]
+        return [[np.unique(h) for _, h, _, _ in anchors(batch["_data"].to_pylist())]]
 
     listed = add_arrow_columns(docs.select("_key", "_data"), T.StructType().add(
         "hashes", T.ArrayType(T.LongType())), hashes).select(F.explode("hashes").alias("h"))
+    shared = stored(listed.groupBy("h").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    different, held_by, most = shared.agg(F.count("*"), F.sum("n"), F.max("n")).first()
+    merges, any_crowd, slots = (held_by or 0) // MERGE_ITEMS + 1, (most or 0) > CROWD, filter_slots(different)
     # Bit 0 of a slot: several documents hold the anchor; bit 1: a crowd does.
-    shared = stored(listed.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select(
-        "n", F.expr(f"pmod(h, {FILTER_SLOTS})").alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(
-            F.expr(f"bit_or(shiftleft(if(n > {CROWD}, 3L, 1L), cast(slot % 32 * 2 as int)))").alias("bits"),
-            F.sum("n").alias("n"), F.max("n").alias("most")), "shared")
-    table = np.zeros(FILTER_SLOTS // 32, np.int64)
-    found = shared.select("word", "bits").toArrow()
+    found = shared.select("n", F.expr(f"pmod(h, {slots})").alias("slot")).groupBy(
+        F.expr("slot div 32").alias("word")).agg(F.expr(
+            f"bit_or(shiftleft(if(n > {CROWD}, 3L, 1L), cast(slot % 32 * 2 as int)))").alias("bits")).toArrow()
+    table = np.zeros(slots // 32, np.int64)
     table[found["word"].to_numpy()] = found["bits"].to_numpy()
     known = spark.sparkContext.broadcast(table)
-    held_by, most = shared.agg(F.sum("n"), F.max("most")).first()
-    merges, any_crowd = (held_by or 0) // MERGE_ITEMS + 1, (most or 0) > CROWD
 
-    def shared_anchors(data: bytes, least: int = 1) -> Iterator[tuple[int, int, int, int, bool]]:
+    def shared_anchors(texts: list[bytes], least: int = 1) -> Iterator[Iterator[tuple[int, int, int, int, bool]]]:
         """Position, first byte and end of the strings around it, merge, and whether a crowd holds
-        it, of every anchor in ``data`` whose slot is at least ``least``."""
-        at, h, first, last = anchors(data)
-        slot = h & (FILTER_SLOTS - 1)
-        state = known.value[slot >> 5] >> ((slot & 31) * 2) & 3
-        hit = state >= least
-        return zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(),
-                   (h[hit] % merges).tolist(), (state[hit] == 3).tolist())
+        it, of every anchor in each text whose slot is at least ``least``."""
+        for at, h, first, last in anchors(texts):
+            slot = h & (slots - 1)
+            state = known.value[slot >> 5] >> ((slot & 31) * 2) & 3
+            hit = np.flatnonzero(state >= least)
+            yield zip(at[hit].tolist(), first[hit].tolist(), (last[hit] + LENGTH).tolist(),
+                      (h[hit] % merges).tolist(), (state[hit] == 3).tolist())
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[tuple[int, bool], list] = {}
         crowds: dict[tuple[bytes, int], tuple[int, int]] = {}
         count = 0
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
-            for doc, key, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "_key", "_data"))):
-                for at, lo, end, part, crowded in shared_anchors(data):
+            texts = batch["_data"].to_pylist()
+            for doc, key, data, found in zip(batch["doc_id"].to_pylist(), batch["_key"].to_pylist(), texts,
+                                             shared_anchors(texts)):
+                for at, lo, end, part, crowded in found:
                     string = data[at:end] + data[lo:at]
                     if crowded:
                         least, most = crowds.get((string, at - lo), (doc, doc))
@@ -163,14 +219,14 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
         facts = [zip(*lists) for lists in zip(*(
             rows[c].to_pylist() for c in ("before", "doc", "key", "start")))]
         result: list[tuple] = []
-        group: dict[bytes, list[tuple[int, int, int]]] = {}
+        group: dict[tuple[bytes, int], list[tuple[int, int, int]]] = {}
         same: list[tuple[int, int, int]] = []
         last, last_before = b"", -1
 
         def finish() -> None:
             if crowded:
-                result.extend((None, None, None, string, min(holders)[0], max(holders)[0])
-                              for string, holders in group.items())
+                result.extend((None, None, None, string[len(string) - before:] + string[:len(string) - before],
+                               min(holders)[0], max(holders)[0]) for (string, before), holders in group.items())
             else:
                 result.extend((*found, None, None, None) for found in covered(group))
             group.clear()
@@ -182,8 +238,7 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
                 # Around a crowded anchor only equal strings meet here.
                 if known_bytes < ANCHOR or crowded and not equal:
                     finish()
-                at = len(string) - before
-                same = group.setdefault(string[at:] + string[:at], [])
+                same = group.setdefault((string, before), [])
                 last, last_before = string, before
             same.append((doc, key, start))
         finish()
@@ -193,9 +248,10 @@ def _passages(docs: DataFrame, folder: str) -> DataFrame:
 
     def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
-            rows = [(data[lo:end], doc, key, lo) for doc, key, data in zip(
-                *(batch[c].to_pylist() for c in ("doc_id", "_key", "_data")))
-                for _, lo, end, _, _ in shared_anchors(data, 3)]
+            texts = batch["_data"].to_pylist()
+            rows = [(data[lo:end], doc, key, lo) for doc, key, data, found in zip(
+                batch["doc_id"].to_pylist(), batch["_key"].to_pylist(), texts, shared_anchors(texts, 3))
+                for _, lo, end, _, _ in found]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.binary(), pa.int64(), pa.int64(), pa.int64()))], names=["string", "doc", "_key", "at"])

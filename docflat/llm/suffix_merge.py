@@ -8,11 +8,11 @@ from collections.abc import Iterator
 def common_prefix(a: bytes, b: bytes, start: int = 0) -> int:
     """Length of the common prefix, of which ``start`` bytes are known to agree."""
     end = min(len(a), len(b))
-    if a[start:end] == b[start:end]:
+    a, b = a[start:end], b[start:end]
+    if a == b:
         return end
-    while a[start] == b[start]:
-        start += 1
-    return start
+    # The highest bit that differs lies in the first byte that differs.
+    return end - ((int.from_bytes(a) ^ int.from_bytes(b)).bit_length() + 7 >> 3)
 
 
 def front_code(strings: list[bytes]) -> tuple[bytes, bytes, bytes]:
@@ -39,39 +39,14 @@ def front_decode(shared: bytes, lengths: bytes, rests: bytes) -> Iterator[tuple[
 
 
 def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes, int]]:
-    """Merge sorted runs by a loser tree: (length shared with the string before, string, run).
+    """Merge sorted runs: (length shared with the string before, string, run).
 
-    Every waiting string carries the length it shares with the last winner above it.  Of two
-    strings, the one that shares more with that winner is smaller; only if both share equally
-    much are they compared, and then only behind the shared part.
+    Python's sort finds the runs in the joined list and merges them; of equal strings, those of
+    earlier runs come first.
     """
-    leaves = 1 << max(len(runs) - 1, 0).bit_length()
-    heads = [next(run, None) for run in runs] + [None] * (leaves - len(runs))
-    losers: list[int] = [-1] * leaves
-
-    def play(a: int, b: int) -> tuple[int, int]:
-        """Winner and loser of two leaves; the loser keeps what it shares with the winner."""
-        x, y = heads[a], heads[b]
-        if y is None or x is None:
-            return (a, b) if y is None else (b, a)
-        if x[0] != y[0]:
-            return (a, b) if x[0] > y[0] else (b, a)
-        n = common_prefix(x[1], y[1], x[0])
-        if x[1][n:n + 1] < y[1][n:n + 1] or (n == len(x[1]) == len(y[1]) and a < b):
-            heads[b] = (n, y[1])
-            return a, b
-        heads[a] = (n, x[1])
-        return b, a
-
-    winners = [0] * leaves + list(range(leaves))
-    for node in range(leaves - 1, 0, -1):
-        winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
-    top = winners[1] if leaves > 1 else 0
-    while heads[top] is not None:
-        shared, string = heads[top]
-        yield shared, string, top
-        heads[top] = next(runs[top], None)
-        node = (top + leaves) >> 1
-        while node:
-            top, losers[node] = play(losers[node], top)
-            node >>= 1
+    merged = [(string, number) for number, run in enumerate(runs) for _, string in run]
+    merged.sort()
+    before = b""
+    for string, number in merged:
+        yield common_prefix(before, string), string, number
+        before = string

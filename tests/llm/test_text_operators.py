@@ -7,6 +7,7 @@ import random
 import re
 import struct
 
+import numpy as np
 import pytest
 
 from docflat.llm import shared_passages
@@ -119,6 +120,21 @@ def test_merge_of_front_coded_runs():
         assert all(m[0] == common_prefix(p[1], m[1]) for p, m in zip(merged, merged[1:]))
 
 
+def test_texts_hashed_together_keep_their_own_anchors():
+    texts = [prose(k, n).encode() for k, n in enumerate([40, 1, 0, 9, 80, 12])] + [b"x" * 49, b"x" * 50, b""]
+    together, alone = list(shared_passages.anchors(texts)), [next(shared_passages.anchors([t])) for t in texts]
+    assert len(together) == len(texts)
+    assert all(np.array_equal(a, b) for x, y in zip(together, alone) for a, b in zip(x, y, strict=True))
+    for text, (_, _, first, last) in zip(texts, together):
+        starts = [at for lo, hi in zip(first.tolist(), last.tolist()) for at in range(lo, hi + 1)]
+        assert starts == list(range(len(text) - 49))
+
+
+def test_filter_of_shared_anchors_grows_with_their_number():
+    assert all(shared_passages.filter_slots(n) >= 8 * n for n in (0, 10**4, 10**6, 3 * 10**7))
+    assert shared_passages.filter_slots(10**9) == shared_passages.MAX_SLOTS
+
+
 @pytest.mark.parametrize("crowd", [shared_passages.CROWD, 3])
 def test_shared_passages_match_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(shared_passages, "CROWD", crowd)
