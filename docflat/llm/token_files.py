@@ -7,8 +7,10 @@ and the coded ids themselves (see :mod:`docflat.llm.id_coder`), so any block can
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -32,50 +34,107 @@ LANES = 384
 #: Documents whose words are looked up together.
 ROWS_AT_ONCE = 2_000
 #: Encoded words that a Python worker remembers; beyond that it keeps those of the last half.
-MAX_CACHED = 400_000
+MAX_CACHED = 800_000
 _FILE_SCHEMA = ("part int, block int, doc_ids array<long>, doc_rows array<long>, "
                 "doc_counts array<int>, n_ids int, crc32 long, digits binary, literals binary")
 
 
-@lru_cache(maxsize=1)
-def _load(path: str) -> tuple[Tokenizer, dict[str, bytes], dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    if tokenizer.get_vocab_size() > 1 << 16:
-        raise ValueError("token files hold ids below 65,536")
-    return tokenizer, {}, {}
+#: Split pattern of tokenizers that keep letters apart from other characters.
+_LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_SPACE, _MARK, _LETTER, _OTHER = range(4)
+#: Marks are ASCII digits and signs, but not the apostrophe, which may belong to the letters after it.
+_KINDS = bytes(_SPACE if b in b" \n" else _LETTER if 97 <= b | 32 <= 122 and b < 128
+               else _MARK if 33 <= b <= 126 and b != 39 else _OTHER for b in range(256))
+
+
+class _Encoder:
+    """A tokenizer with the ids of words that it encoded before."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        if self.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError("token files hold ids below 65,536")
+        rules = json.loads(self.tokenizer.to_str())
+        steps = json.dumps([rules["normalizer"], rules["pre_tokenizer"]])
+        self.letters_apart = '"Lowercase"' in steps and json.dumps(_LETTERS_APART) in steps
+        # Lower-case ASCII letters reach the model as they are.
+        self.model_alone = Tokenizer(self.tokenizer.model) if self.letters_apart else self.tokenizer
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """16-bit ids of distinct words."""
+        known, older = self.known, self.older
+        if len(known) > MAX_CACHED // 2:
+            # Words that are still in use come back from the older half; the others are forgotten.
+            known, older = self.known, self.older = {}, known
+        new: tuple[list[bytes], list[bytes]] = [], []
+        for word in words:
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new[word.isalpha()].append(word)
+        for tokenizer, some in zip((self.tokenizer, self.model_alone), new):
+            found = tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
+            known.update((word, array("H", encoded.ids).tobytes()) for word, encoded in zip(some, found))
+        return [known[word] for word in words]
+
+
+_load = lru_cache(maxsize=1)(_Encoder)
+
+
+def _split(texts: list[bytes], letters_apart: bool) -> tuple[pa.Array, np.ndarray]:
+    """Words of ``texts`` that can be encoded alone, and where those of each text begin.
+
+    No tokenizer used here joins characters across a space.  With ``letters_apart``, runs of letters
+    are also cut from the marks around them and lower-cased, so that far fewer words are different.
+    """
+    joined = b"\n".join(texts) + b"\n"
+    data, kinds = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_KINDS), np.uint8)
+    inside = kinds != _SPACE
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    if letters_apart:
+        # Letters from U+00C0 to U+00FF are written as 0xC3 and a second byte; two signs stand among them.
+        latin = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        letter, mark = kinds == _LETTER, kinds == _MARK
+        letter[:-1] |= latin
+        letter[1:] |= latin
+        begins[1:] |= (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
+        # A letter may form one character with an accent after it, which has to happen before lower-casing.
+        before = np.flatnonzero(data > 0xC3) - 1
+        lower = np.frombuffer(bytearray(joined.translate(_LOWER)), np.uint8)
+        lower[before] = data[before]
+        data = lower
+    starts = np.flatnonzero(begins)
+    # Where each word begins once the spaces are gone.
+    kept = np.flatnonzero(begins[inside])
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(np.append(kept, np.count_nonzero(inside))), pa.py_buffer(data[inside])])
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    return words, np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)]))
 
 
 def token_ids(texts: pa.Array, path: str) -> list[bytes]:
-    """16-bit ids of each text.
-
-    The tokenizer's split pattern never crosses a space, so texts are encoded word by word and
-    each word only once.
-    """
-    tokenizer, known, older = _load(path)
-    pieces = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
-    words = pieces.flatten().dictionary_encode()
-    distinct = words.dictionary.to_pylist()
-    if len(known) > MAX_CACHED // 2:
-        # Words that are still in use come back from the older half; the others are forgotten.
-        older.clear()
-        older.update(known)
-        known.clear()
-    known.update((word, older[word]) for word in distinct if word not in known and word in older)
-    new = [word for word in distinct if word not in known]
-    for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(encoded.ids, "<u2").tobytes()
-    coded = [known[word] for word in distinct]
+    """16-bit ids of each text.  Texts are encoded word by word, and each word only once."""
+    encoder = _load(path)
+    words, bounds = _split([text or b"" for text in texts.cast(pa.binary()).to_pylist()], encoder.letters_apart)
+    words = words.dictionary_encode()
+    coded = encoder.encode(words.dictionary.to_pylist())
     ids = np.frombuffer(b"".join(coded), "<u2")
     sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 2
     # Copy the ids of every word to where the word stands.
     at = words.indices.to_numpy()
-    ends = np.cumsum(sizes[at])
-    shift = (np.cumsum(sizes) - sizes)[at] - (ends - sizes[at])
-    ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, sizes[at])]
-    bounds = np.concatenate([[0], ends])[pieces.offsets.to_numpy()].tolist()
-    return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+    counts = sizes[at]
+    ends = np.cumsum(counts)
+    shift = (np.cumsum(sizes) - sizes)[at] - (ends - counts)
+    ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, counts)].tobytes()
+    bounds = (2 * np.concatenate([[0], ends])[bounds]).tolist()
+    return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:

@@ -6,15 +6,18 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from docflat.llm import token_files
 from docflat.llm.id_coder import decode_blocks, encode_blocks
 from docflat.llm.token_files import (
     TOKENIZER,
     document_token_files,
     joined_crc32,
     read_token_files,
+    token_ids,
     write_token_files,
 )
 from docflat.llm.url_filter import BLOCKED_WORDS, RULES, filter_urls, page_url_verdicts
@@ -139,6 +142,24 @@ def test_token_files_round_trip(spark, scratch):
         assert found[i] == np.array(ids, "<u4").tobytes()
 
 
+def test_words_are_encoded_once_and_as_in_their_text(monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    library = Tokenizer.from_file(file)
+    library.encode_special_tokens = True
+    # Made-up texts of characters that lower-casing, accents or the split pattern treat in their own way.
+    parts = ["a", "B", "H", "s", "RE", "É", "e", "\u0301", "\u0331", "\u0338", "=", "×", "÷", "ß", "İ", "'", "'s", "’", ".", ",", "7",
+             "42", "²", "\xa0", "\x85", "\t", "\r", "\n", " ", " ", "\x00", "Σ", "字", "😀", "<|endoftext|>", "|"]
+    rng = random.Random(3)
+    texts = [None, ""] + ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(20_000)]
+    for text, ids in zip(texts, token_ids(pa.array(texts), file), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+    monkeypatch.setattr(token_files, "MAX_CACHED", 1 << 40)
+    token_files._load.cache_clear()
+    token_ids(pa.array(["Zebra zebra, (ZEBRA) zebra.\n\"zebra\" été. (été)"]), file)
+    assert {word for word in token_files._load(file).known if word[-1:].isalpha() or len(word) > 2} == {b"zebra", "été".encode()}
+
+
 def test_documents_are_described_from_their_files(spark, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     tokenizer.encode_special_tokens = True
