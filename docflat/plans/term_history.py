policy_answer_changes: shuffle only the answers of terms that can have changes

Symptom: The query shuffled 624 MB for a policy table of 0.08 GB.
Evidence: Two of its three shuffles, 243 and 235 MB, moved whole accounts and parties with names, contacts and notes; the third, 146 MB, also moved the answers of terms with a single transaction, which have nothing to be compared with.
Fix: Accounts and parties are cut down to their number and their answers before the first shuffle, and terms with a single transaction are left out once transactions are numbered.
Effect: at 1 GB of input CPU 603 -> 670 s, shuffle 6.45 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.82 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 344 -> 210 MB; at 6 GB of input CPU 4013 -> 2047 s, shuffle 39.07 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 4.98 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 520 -> 319 MB; with hot keys, at 1 GB of input CPU 1116 -> 690 s, shuffle 6.45 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.82 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 344 -> 210 MB.

@@ -80,6 +80,23 @@ def running_terms(arrivals: DataFrame, docs: DataFrame, cols: Sequence[str]) ->
             .select(*arrivals.columns, *[F.col("_term")[c].alias(c) for c in added]))
 
 
+def changeable_transactions(docs: DataFrame) -> DataFrame:
+    """First deliveries of the terms that have several transactions, numbered by arrival (seq), with all answers.
+
+    Accounts and parties are cut down to their number and their answers before anything is shuffled.
+    """
+    docs = docs.withColumns({"accounts": F.arrays_zip("accounts.accountNumber", "accounts.questionAnswers"),
+                             "parties": F.arrays_zip("parties.sequenceNumber", "parties.questionAnswers")})
+    answers = ["questionAnswers", "accounts", "parties"]
+    firsts = first_deliveries(docs, ["transactionInfoGUID", "received_at", *KEYS, *answers])
+    order = Window.partitionBy(*KEYS).orderBy("received_at", "transactionInfoGUID")
+    return (firsts.where(F.col("policyNumber").isNotNull() & F.col(TERM_DATE).isNotNull())
+            .withColumn(TERM_DATE, term_date())
+            .withColumns({"seq": F.row_number().over(order), "_next": F.lead(F.lit(1)).over(order)})
+            .where((F.col("seq") > 1) | F.col("_next").isNotNull())
+            .select(*KEYS, "transactionInfoGUID", "seq", *answers))
+
+
 def answer_changes(docs: DataFrame) -> DataFrame:
     """Underwriting answers whose texts changed between consecutive transactions of a term.
 
@@ -89,10 +106,7 @@ def answer_changes(docs: DataFrame) -> DataFrame:
     questionCode, old_texts and new_texts (ascending, NULL first).
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "kept-transactions")
-    firsts = first_deliveries(docs, ["transactionInfoGUID", "received_at", *KEYS, "questionAnswers", "accounts", "parties"])
-    order = Window.partitionBy(*KEYS).orderBy("received_at", "transactionInfoGUID")
-    (firsts.where(F.col("policyNumber").isNotNull() & F.col(TERM_DATE).isNotNull())
-     .withColumn(TERM_DATE, term_date()).withColumn("seq", F.row_number().over(order)).write.parquet(path))
+    changeable_transactions(docs).write.parquet(path)
     transaction = ["transactionInfoGUID", "seq"]
     group = [*KEYS, "level", "owner", "questionCode"]
     # collect_list leaves out NULLs, but not structs that hold one.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docflat.operators.intervals import join_containing
 from docflat.plans import term_history as th
+from docflat.schemas import STORED_POLICY
 from docflat.streaming import incremental as inc
 from docflat.streaming import jobs as stream_jobs
 
@@ -123,3 +124,45 @@ def test_late_arrivals_are_counted_in_small_batches_too(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     found = stream_jobs.late_arrival_daily(spark, base, max_files_per_trigger=1)
     assert found.agg(F.sum("late")).first()[0] == 104
+
+
+def _answered(guid, hour, policy="P1", term=0, top=None, accounts=None, parties=None):
+    """An invented policy document with the given (questionCode, textValue) pairs."""
+    def answers(pairs):
+        return None if pairs is None else [p and {"questionCode": p[0], "textValue": p[1]} for p in pairs]
+
+    return {"transactionInfoGUID": guid, "received_at": dt.datetime(2020, 1, 1, hour, tzinfo=UTC), "policyNumber": policy,
+            "termEffectiveDate": term, "questionAnswers": answers(top),
+            "accounts": accounts and [a and {"accountNumber": a[0], "note": "n", "questionAnswers": answers(a[1])} for a in accounts],
+            "parties": parties and [p and {"sequenceNumber": p[0], "firstName": "F", "questionAnswers": answers(p[1])} for p in parties]}
+
+
+def test_answer_changes_on_odd_documents(spark):
+    rows = [
+        _answered("A", 1, top=[("Q1", "N"), ("Q1", None), None, ("Q2", "x"), (None, "a")], accounts=[None, ("7", [("Q1", "a")]), (None, [("Q1", "b")])],
+                  parties=[(1, None), (2, [("Q1", "p")]), None]),
+        _answered("B", 2, top=[("Q1", None), ("Q1", "N"), ("Q2", "X"), (None, "b")], accounts=[("7", []), (None, [("Q1", "c")])],
+                  parties=[(2, [("Q1", None), ("Q1", "p")])]),
+        _answered("A", 3, top=[("Q2", "late")]),  # delivered again
+        _answered("C", 4),  # no answers at all, so that D and B are no neighbours
+        _answered("D", 5, top=[("Q2", "y")]),
+        _answered("E", 6, policy=None, top=[("Q2", "y")]), _answered("F", 7, policy=None, top=[("Q2", "z")]),
+        _answered("G", 6, term=None, top=[("Q2", "y")]), _answered("H", 7, term=None, top=[("Q2", "z")]),
+        _answered("I", 8, policy="P2", top=[("Q2", "alone")]),
+    ]
+    docs = spark.createDataFrame(rows + rows[:2], STORED_POLICY).repartition(5)  # two rows come twice
+    found = th.answer_changes(docs).drop("policyNumber", "termEffectiveDate").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("B", 2, "policy", None, "Q2", ["x"], ["X"]),
+        ("B", 2, "policy", None, None, ["a"], ["b"]),
+        ("B", 2, "account", None, "Q1", ["b"], ["c"]),
+        ("B", 2, "party", "2", "Q1", ["p"], [None, "p"]),
+    ], key=str)
+
+
+def test_only_answers_of_changeable_terms_are_kept(spark):
+    rows = [_answered("A", 1), _answered("B", 2), _answered("C", 3, policy="P2"), _answered("C", 4, policy="P2")]
+    kept = th.changeable_transactions(spark.createDataFrame(rows, STORED_POLICY))
+    assert sorted((r.transactionInfoGUID, r.seq) for r in kept.collect()) == [("A", 1), ("B", 2)]
+    assert [kept.schema[c].dataType.elementType.fieldNames() for c in ("accounts", "parties")] == [
+        ["accountNumber", "questionAnswers"], ["sequenceNumber", "questionAnswers"]]
