op11_hard_negatives: search the best scores of an anchor in a few runs of columns

Symptom: The query took 592 CPU seconds a GB of embeddings, over half of them in Python.
Evidence: Timed alone, choosing the best 5 of 8192 scores for 512 anchors took 211 to 266 ms, mostly for partitioning whole rows of scores, and it is done up to six times for every tile, whose matrix product takes 77 ms. Anchors and rows were also counted twice, the second time through a join.
Fix: Only the five runs of 128 columns with the highest maxima are partitioned, since they hold the five highest scores; equal scores are counted out only in rows where they matter. Blocks are counted once.
Effect: at 0.6 GB of input CPU 353 -> 274 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2755 -> 1373 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.07 GB, longest task 161 -> 71 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 254 -> 197 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,6 +28,8 @@ LOWEST_PERCENT = 80
 BLOCK = 8192
 #: Anchors whose scores exist at the same time.
 ANCHORS_AT_ONCE = 512
+#: Columns whose highest score is looked at first when the best ones of a row are sought.
+RUN = 128
 _NOTHING = np.iinfo(np.int64).min
 
 
@@ -40,16 +42,28 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return scaled.astype(np.int64).reshape(len(column), len(scaled) // max(len(column), 1))
 
 
+def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th highest score of each row, which lies in one of the ``k`` runs with the highest maxima."""
+    whole = scores.shape[1] // RUN * RUN
+    if whole > k * RUN:
+        runs = scores[:, :whole].reshape(len(scores), -1, RUN)
+        best = np.argpartition(runs.max(axis=2), -k, axis=1)[:, -k:, None]
+        scores = np.hstack([np.take_along_axis(runs, best, axis=1).reshape(len(scores), -1), scores[:, whole:]])
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
 def top_of_rows(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the ``k`` highest allowed scores of each row; of equal ones, the first columns."""
     k = min(k, scores.shape[1])
     masked = np.where(allowed, scores, _NOTHING)
-    # The k-th highest score of each row; only what reaches it is sorted.
-    least = np.partition(masked, masked.shape[1] - k, axis=1)[:, masked.shape[1] - k]
-    above = masked > least[:, None]
-    equal = (masked == least[:, None]) & allowed
-    room = k - above.sum(axis=1)
-    return np.nonzero(above | (equal & (np.cumsum(equal, axis=1, dtype=np.int32) <= room[:, None])))
+    least = _kth_highest(masked, k)[:, None]
+    top = (masked >= least) & allowed
+    tied = np.flatnonzero(np.count_nonzero(top, axis=1) > k)
+    if len(tied):
+        equal = top[tied] & (masked[tied] == least[tied])
+        room = k - np.count_nonzero(top[tied] & ~equal, axis=1)
+        top[tied] &= ~equal | (np.cumsum(equal, axis=1, dtype=np.int32) <= room[:, None])
+    return np.nonzero(top)
 
 
 def _tiles(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -63,21 +77,21 @@ def _tiles(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[slice, np.ndarra
                own[part, None] == ids)
 
 
-def _compared(anchors: DataFrame, rows: DataFrame, compare, schema: str) -> DataFrame:
+def _blocks(df: DataFrame) -> int:
+    return df.count() // BLOCK + 1
+
+
+def _compared(anchors: DataFrame, rows: DataFrame, n_anchors: int, n_rows: int, compare, schema: str) -> DataFrame:
     """Apply ``compare`` to every pair of an anchor block and a row block of equal vector length.
 
     Both sides are copied once for each block of the other, so no task holds more than two blocks.
     """
-    def blocks(df: DataFrame) -> int:
-        return df.count() // BLOCK + 1
-
     def own(n: int) -> Column:
         return F.expr(f"pmod(key, {n}L)")
 
     def every(n: int) -> Column:
         return F.explode(F.expr(f"sequence(0L, {n - 1}L)"))
 
-    n_anchors, n_rows = blocks(anchors), blocks(rows)
     left = anchors.withColumns({"a": own(n_anchors), "r": every(n_rows)})
     right = rows.withColumns({"a": every(n_anchors), "r": own(n_rows)})
 
@@ -127,6 +141,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
                   .distinct(), "rows")
     anchors = spark.read.parquet(f"{folder}/rows").where("is_anchor").drop("is_anchor")
     rows = rows.drop("is_anchor")
+    blocks = _blocks(anchors), _blocks(rows)
     # Two rows may share a vec_id, so that an anchor is known by both.
     anchor = ["anchor_id", "key"]
 
@@ -138,27 +153,28 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
             found.append((own[part][i], keys[part][i], ids[j], scores[i, j]))
         return found
 
-    heaps = _compared(anchors, rows, same_label, "anchor_id long, key long, positive_id long, positive_score long")
+    heaps = _compared(anchors, rows, *blocks, same_label,
+                      "anchor_id long, key long, positive_id long, positive_score long")
     best = stored(_best(heaps, anchor, "positive_score", "positive_id", positives).drop("rank"), "positives")
     limits = best.groupBy(F.col("anchor_id").alias("vec_id"), "key").agg(
         F.sort_array(F.collect_set("positive_score")).alias("limits"))
 
     def other_labels(some_anchors: pa.Table, some_rows: pa.Table) -> list[tuple]:
         own, keys = some_anchors["vec_id"].to_numpy(), some_anchors["key"].to_numpy()
-        limits, ids, found = some_anchors["limits"].to_pylist(), some_rows["vec_id"].to_numpy(), []
+        ids, found = some_rows["vec_id"].to_numpy(), []
+        limits = np.full((len(own), positives), _NOTHING)
+        for i, some in enumerate(some_anchors["limits"].to_pylist()):
+            limits[i, :len(some)] = some
         for part, scores, alike, same in _tiles(some_anchors, some_rows):
-            for at in range(positives):
-                some = np.array([i for i, x in enumerate(limits[part]) if len(x) > at], np.int64)
-                if len(some):
-                    top = np.array([limits[part][i][at] for i in some])[:, None]
-                    # The smallest integer not below the given share of top, without passing 64 bits.
-                    least = top // 100 * lowest_percent - -(top % 100 * lowest_percent) // 100
-                    near = scores[some]
-                    i, j = top_of_rows(near, (near <= top) & (near >= least) & ~alike[some] & ~same[some], negatives)
-                    found.append((own[part][some[i]], keys[part][some[i]], top[i, 0], ids[j], near[i, j]))
+            others = ~(alike | same)
+            for top in limits[part].T[:, :, None]:
+                # The smallest integer not below the given share of top, without passing 64 bits.
+                least = top // 100 * lowest_percent - -(top % 100 * lowest_percent) // 100
+                i, j = top_of_rows(scores, others & (scores <= top) & (scores >= least), negatives)
+                found.append((own[part][i], keys[part][i], top[i, 0], ids[j], scores[i, j]))
         return found
 
-    heaps = _compared(anchors.join(limits, ["vec_id", "key"]), rows, other_labels,
+    heaps = _compared(anchors.join(limits, ["vec_id", "key"]), rows, *blocks, other_labels,
                       "anchor_id long, key long, positive_score long, negative_id long, negative_score long")
     hardest = _best(heaps, [*anchor, "positive_score"], "negative_score", "negative_id", negatives)
     return best.join(hardest, [*anchor, "positive_score"]).select(

@@ -48,6 +48,18 @@ def test_equals_brute_force(spark, monkeypatch, block, at_once):
     assert len(expected) > 500 and sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("width", [1, 4, 30, 203])
+@pytest.mark.parametrize("different", [1, 3, 1 << 40])
+def test_best_scores_are_found_in_few_runs(monkeypatch, width, different):
+    monkeypatch.setattr(hn, "RUN", 7)
+    rng = np.random.default_rng(width)
+    scores = rng.integers(-different, different, (60, width))
+    allowed = rng.random((60, width)) < rng.choice([0, 0.02, 0.5, 1], (60, 1))
+    expected = [(i, j) for i in range(60) for j in sorted(
+        sorted(np.flatnonzero(allowed[i]), key=lambda j: (-scores[i, j], j))[:5])]
+    assert list(zip(*hn.top_of_rows(scores, allowed, 5))) == expected
+
+
 def test_empty_tables(spark):
     rows = [(1, 1, [1.0], "x"), (2, 2, [1.0], "x")]
     assert hn.hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") > 0).collect() == []
