@@ -89,14 +89,16 @@ def party_master(policies: DataFrame) -> DataFrame:
     transaction id, then the last place in the document's list.  Values are compared before they are
     shuffled, so that a person on very many policies isn't collected in one task.
     """
-    party = (policies.select("policyNumber", "received_at", "transactionInfoGUID",
-                             F.posexplode("parties").alias("place", "p"))
-             .where(F.col("p.encryptedSSN") != ""))
-    latest = [F.max(F.when(F.col(f"p.{name}").rlike(r"(?U)\S"), F.struct(
-        "received_at", "transactionInfoGUID", "place", F.col(f"p.{name}").alias("value")))).alias(name)
+    fields = F.arrays_zip(*[f"parties.{name}" for name in ["encryptedSSN", *PERSON_FIELDS]])
+    party = (policies.select("received_at", "transactionInfoGUID", F.posexplode(fields).alias("place", "p"))
+             .select("received_at", "transactionInfoGUID", "place", "p.*"))
+    # Counting distinct policies along with the fields would shuffle all values twice.
+    named = policies.select("policyNumber", F.explode("parties.encryptedSSN").alias("encryptedSSN")).distinct()
+    latest = [F.max(F.when(F.col(name).rlike(r"(?U)\S"), F.struct(
+        "received_at", "transactionInfoGUID", "place", F.col(name).alias("value")))).alias(name)
         for name in PERSON_FIELDS]
-    return (party.groupBy(F.col("p.encryptedSSN").alias("encryptedSSN"))
-            .agg(*latest, F.count_distinct("policyNumber").alias("policies"))
+    return (party.unionByName(named, allowMissingColumns=True).where(F.col("encryptedSSN") != "")
+            .groupBy("encryptedSSN").agg(*latest, F.count("policyNumber").alias("policies"))
             .select("encryptedSSN", *[F.col(name)["value"].alias(name) for name in PERSON_FIELDS], "policies"))
 
 

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from docflat.plans import feed as fd
 from docflat.plans import parties as pt
 from docflat.plans import policy_jobs
 from docflat.plans.premium import spread_over_months
+from docflat.schemas import STORED_POLICY
 
 PARTIES = "policyNumber string, parties array<struct<partyRoleType string, firstName string, lastName string>>"
 PEOPLE = "person_id long, name struct<givenName string, surname string>"
@@ -60,6 +62,33 @@ def test_fuzzy_match_never_broadcasts_the_forms_of_names(spark, capsys):
     assert len(joins) == 1 and "SortMergeJoin" in joins[0]
 
 
+def test_party_master_on_odd_documents(spark, capsys):
+    rnd = random.Random(5)
+    values = [None, "", " \u00a0", "a", "B ", "é"]
+    # Invented documents of a few people, some of them received at the same moment.
+    rows = [{"transactionInfoGUID": f"G{i:03d}", "received_at": dt.datetime(2020, 1, 1, rnd.randint(0, 5)),
+             "policyNumber": rnd.choice([None, "", "P1", "P2", "P3"]),
+             "parties": rnd.choice([None, []] + 6 * [[rnd.choice([None] + 5 * [
+                 {"encryptedSSN": rnd.choice([None, "", " ", *"stuvwxyz"]), **{f: rnd.choice(values) for f in pt.PERSON_FIELDS}}])
+                 for _ in range(rnd.randint(1, 4))]])} for i in range(80)]
+    rows.append({"transactionInfoGUID": "H", "received_at": dt.datetime(2020, 1, 1), "policyNumber": None,
+                 "parties": [{"encryptedSSN": "no policy, all blank", "contact": " "}]})
+    latest, policies = {}, {}
+    for r in sorted(rows, key=lambda r: (r["received_at"], r["transactionInfoGUID"])):
+        for p in r["parties"] or []:
+            if p and p["encryptedSSN"]:
+                known = latest.setdefault(p["encryptedSSN"], dict.fromkeys(pt.PERSON_FIELDS))
+                known.update({f: p[f] for f in pt.PERSON_FIELDS if (p.get(f) or "").strip()})
+                policies.setdefault(p["encryptedSSN"], set()).update({r["policyNumber"]} - {None})
+    found = pt.party_master(spark.createDataFrame(rows + rows[:20], STORED_POLICY).repartition(7))
+    expected = [(ssn, *known.values(), len(policies[ssn])) for ssn, known in latest.items()]
+    assert len(expected) > 8 and sorted(map(tuple, found.collect())) == sorted(expected)
+    # What is dealt out by policy holds no texts of the person.
+    found.explain("formatted")
+    dealt = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*policyNumber", capsys.readouterr().out)
+    assert dealt and all(len(columns.split(", ")) == 2 for columns in dealt)
+
+
 def test_months_add_up_to_the_whole_amount(spark):
     day = dt.date
     terms = [(1, 100.0, day(2023, 1, 31), day(2024, 1, 31), day(2024, 1, 31)), (2, 0.1, day(2024, 2, 29), day(2024, 3, 1), day(2024, 3, 1)),
